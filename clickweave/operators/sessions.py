@@ -122,17 +122,21 @@ def link_intervals(
     keys: Sequence[str] = SESSION_KEYS,
     max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS,
 ) -> DataFrame:
-    """Number sessions over disjoint, time-ordered intervals of each key.
-
-    ``intervals`` needs keys, lo, hi, lo_ts, hi_ts. Adds ``session_no`` (count
-    of gaps above the threshold before the interval, from 0) and the
-    session's bounds ``session_start``/``session_end`` (timestamps) and
+    """Number sessions over the time intervals of each key.
+
+    ``intervals`` needs keys, lo, hi, lo_ts, hi_ts. An interval starts a new
+    session when its start is more than ``max_gap_seconds`` after the latest
+    end among the intervals before it, so intervals may overlap (as when new
+    events are merged into existing sessions). Adds ``session_no`` (count of
+    gaps above the threshold before the interval, from 0) and the session's
+    bounds ``session_start``/``session_end`` (timestamps) and
     ``start_sec``/``end_sec`` on every interval.
     """
-    w = Window.partitionBy(*keys).orderBy("lo")
+    w = Window.partitionBy(*keys).orderBy("lo", "hi")
+    latest_end = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
     numbered = intervals.withColumn(
         "link_flag",
-        F.when(F.col("lo") - F.lag("hi").over(w) > F.lit(max_gap_seconds), 1).otherwise(0),
+        F.when(F.col("lo") - latest_end > F.lit(max_gap_seconds), 1).otherwise(0),
     ).withColumn(
         "session_no",
         F.sum("link_flag").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),

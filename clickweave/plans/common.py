@@ -62,11 +62,14 @@ def duck_clean(c: str) -> str:
     return f"nullif(trim({c}, ' '), '')"
 
 
-def duck_events_cte(source: str = "shop_events", trim: bool = True) -> str:
-    """CTE ``ev``: clean columns, typed time ``ts`` and seconds ``sec``."""
+def duck_events_cte(source: str = "shop_events", trim: bool = True, extra: str = "") -> str:
+    """CTE ``ev``: clean columns, typed time ``ts`` and seconds ``sec``.
+
+    ``extra`` lists further source columns to carry, with a trailing comma.
+    """
     txt = duck_clean if trim else (lambda c: c)
     return f"""ev AS (
-  SELECT {txt('category')} AS category, {txt('product')} AS product, {txt('user_id')} AS user_id,
+  SELECT {extra} {txt('category')} AS category, {txt('product')} AS product, {txt('user_id')} AS user_id,
          {txt('event_type')} AS event_type, event_time AS time_text,
          CAST({DUCK_TIME.format(c='event_time')} AS TIMESTAMP) AS ts
   FROM {source}),
