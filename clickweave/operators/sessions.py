@@ -81,13 +81,18 @@ def distinct_times(
     seconds_col: str = "event_seconds",
     time_col: str = "event_time",
 ) -> DataFrame:
-    """One row per (keys, bucket, second) with a valid time, and its row count."""
+    """One row per (keys, bucket, second) with a valid time, and its row count.
+
+    Rows without a valid time are dropped after the aggregate, on its output:
+    a filter on the parsed time placed before it would be pushed down into
+    the scan, where the time would be parsed a second time.
+    """
     return (
-        events.where(F.col(seconds_col).isNotNull())
-        .select(*keys, F.col(seconds_col).alias("sec"), F.col(time_col).alias("ts"))
+        events.select(*keys, F.col(seconds_col).alias("sec"), F.col(time_col).alias("ts"))
         .withColumn("bucket", time_bucket("sec", bucket_seconds))
         .groupBy(*keys, "bucket", "sec")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("ts"))
+        .where(F.col("ts").isNotNull())
     )
 
 

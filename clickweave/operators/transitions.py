@@ -35,12 +35,13 @@ def consecutive_pairs(
     Columns: user_id, from_category, from_product, to_category, to_product.
     """
     tuples = (
-        events.where(F.col("event_seconds").isNotNull() & keep)
+        events.where(keep)
         .select("user_id", "product", "category", F.col("event_seconds").alias("sec"))
         .withColumn("bucket", time_bucket("sec", bucket_seconds))
         .groupBy("user_id", "bucket", "sec", "product", "category")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .drop("_n")
+        .agg(F.min("sec").alias("_timed"))
+        .where(F.col("_timed").isNotNull())
+        .drop("_timed")
     )
     w = Window.partitionBy("user_id", "bucket").orderBy(*_order())
     whole = Window.partitionBy("user_id", "bucket")

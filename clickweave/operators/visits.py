@@ -55,8 +55,7 @@ def _order_cols() -> list[Column]:
 def visit_tuples(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Distinct (user_id, bucket, sec, product, category) of valid-time rows."""
     return (
-        events.where(F.col("event_seconds").isNotNull())
-        .select(
+        events.select(
             "user_id",
             "product",
             "category",
@@ -66,6 +65,7 @@ def visit_tuples(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
         .withColumn("bucket", time_bucket("sec", bucket_seconds))
         .groupBy("user_id", "bucket", "sec", "product", "category")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("ts"))
+        .where(F.col("ts").isNotNull())
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators.normalize import normalize_events
-from clickweave.sources.tables import read_event_feed, read_event_lines, read_events
+from clickweave.sources.tables import read_event_feed, read_event_lines, read_events, spread_input
 
 SHOP_EVENTS = "shop_events"
 EVENT_FEED = "event_feed"
@@ -29,7 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw shop events, five text columns bound by position."""
-    return read_events(spark, table_path(data_dir, SHOP_EVENTS))
+    return spread_input(read_events(spark, table_path(data_dir, SHOP_EVENTS)), by=["user_id", "event_time"])
 
 
 def clean_shop_events(spark: SparkSession, data_dir: str, trim: bool = True) -> DataFrame:
@@ -38,11 +38,11 @@ def clean_shop_events(spark: SparkSession, data_dir: str, trim: bool = True) ->
 
 
 def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_event_feed(spark, table_path(data_dir, EVENT_FEED))
+    return spread_input(read_event_feed(spark, table_path(data_dir, EVENT_FEED)))
 
 
 def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_event_lines(spark, table_path(data_dir, EVENT_LINES))
+    return spread_input(read_event_lines(spark, table_path(data_dir, EVENT_LINES)))
 
 
 # ---------------------------------------------------------------------------

@@ -188,9 +188,11 @@ SELECT category, event_type, event_count, CAST(event_count AS DOUBLE) / sum(even
 
 def active_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users (null as one) and rows per category and event date."""
-    ev = clean_shop_events(spark, data_dir).where(F.col("event_seconds").isNotNull())
-    per_user = ev.groupBy("category", F.to_date("event_time").alias("event_date"), "user_id").agg(
-        F.count(F.lit(1)).alias("n")
+    ev = clean_shop_events(spark, data_dir)
+    per_user = (
+        ev.groupBy("category", F.to_date("event_time").alias("event_date"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("_t"))
+        .where(F.col("_t").isNotNull())
     )
     return per_user.groupBy("category", "event_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("active_users"),
@@ -207,10 +209,16 @@ FROM evs WHERE sec IS NOT NULL GROUP BY ALL"""
 
 def approx_distinct_users_per_category(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact rows and approximate distinct non-null users per category and date."""
-    ev = clean_shop_events(spark, data_dir).where(F.col("event_seconds").isNotNull())
-    return ev.groupBy("category", F.to_date("event_time").alias("event_date")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("event_count"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"),
+    ev = clean_shop_events(spark, data_dir)
+    return (
+        ev.groupBy("category", F.to_date("event_time").alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("event_count"),
+            F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"),
+            F.min("event_time").alias("_t"),
+        )
+        .where(F.col("_t").isNotNull())
+        .drop("_t")
     )
 
 

@@ -531,10 +531,11 @@ def products_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = clean_shop_events(spark, data_dir)
     linked = session_intervals(ev)
     touched = (
-        ev.where(F.col("event_seconds").isNotNull() & F.col("product").isNotNull())
+        ev.where(F.col("product").isNotNull())
         .groupBy("category", "user_id", "product", "event_seconds")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .drop("_n")
+        .agg(F.min("event_seconds").alias("_timed"))
+        .where(F.col("_timed").isNotNull())
+        .drop("_timed")
     )
     labelled = label_with_sessions(
         touched, linked, SESSION_KEYS, DEFAULT_BUCKET_SECONDS, {"session_no": F.col("_iv_session_no")}
@@ -622,10 +623,11 @@ GROUP BY ALL"""
 
 def user_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (category, user_id): first and last time, active days, rows, sessions."""
-    ev = clean_shop_events(spark, data_dir).where(F.col("event_seconds").isNotNull())
+    ev = clean_shop_events(spark, data_dir)
     days = (
         ev.groupBy("category", "user_id", F.to_date("event_time").alias("d"))
         .agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("lo").isNotNull())
         .groupBy("category", "user_id")
         .agg(
             F.min("lo").alias("first_seen"),
