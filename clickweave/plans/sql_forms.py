@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweave.plans.common import shop_events
+
 # Shared steps: clean values, valid time, hour bucket, gap sessions.
 _CLEAN = r"""
 ev AS (
@@ -153,3 +155,30 @@ def register_and_run(spark: SparkSession, job: str, events: DataFrame, view_name
     """Register ``events`` as ``view_name`` (replacing it) and run the job over it."""
     events.createOrReplaceTempView(view_name)
     return run_sql(spark, job, view_name)
+
+
+SHOP_EVENTS_VIEW = "clickweave_shop_events"
+
+
+def _over_shop_events(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return register_and_run(spark, job, shop_events(spark, data_dir), SHOP_EVENTS_VIEW)
+
+
+def sql_enrich_events_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session enrichment of the shop events as one SQL statement."""
+    return _over_shop_events(spark, data_dir, "enrich_events_by_session")
+
+
+def sql_median_session_length_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median session length per category as one SQL statement."""
+    return _over_shop_events(spark, data_dir, "median_session_length_per_category")
+
+
+def sql_user_time_band_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user time bands as one SQL statement."""
+    return _over_shop_events(spark, data_dir, "user_time_band_per_category")
+
+
+def sql_top_ten_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ten products by dwell time as one SQL statement."""
+    return _over_shop_events(spark, data_dir, "top_ten_products_per_category")
