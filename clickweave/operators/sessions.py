@@ -54,7 +54,12 @@ def time_bucket(seconds: Column | str, bucket_seconds: int) -> Column:
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Conjunction of null-safe equalities, so a null key matches a null key."""
+    """Conjunction of null-safe equalities, so a null key matches a null key.
+
+    Also used for derived keys that are never null: a plain equality would
+    let the optimizer infer ``IS NOT NULL`` on them and push that test down
+    to the scan, where the time would be parsed a second time.
+    """
     cond = None
     for lc, rc in pairs:
         c = left[lc].eqNullSafe(right[rc])
@@ -249,7 +254,7 @@ def label_with_sessions(
     cond = null_safe_equal(ev, iv, [(k, f"_iv_{k}") for k in keys])
     cond = (
         cond
-        & (ev["_bucket"] == iv["_iv_bucket"])
+        & ev["_bucket"].eqNullSafe(iv["_iv_bucket"])
         & (ev["event_seconds"] >= iv["_iv_lo"])
         & (ev["event_seconds"] <= iv["_iv_hi"])
     )

@@ -17,12 +17,14 @@ task. Instead:
    category) tuples with a row count (map-side combine). Equal tuples always
    share a run number, so nothing is lost.
 2. A window over (user, bucket) computes change flags and the local running
-   count, plus each bucket's first and last product and flag total.
+   count; tuples are then collapsed into per-bucket pieces of visits.
 3. A window over the per-(user, bucket) summary, ordered by bucket, adds the
    change at each bucket boundary (last product of the previous non-empty
-   bucket against the first product of this one) and turns flag totals into
-   an offset per bucket. That summary has one row per user and active hour.
-4. ``visit_no`` = bucket offset + local running count.
+   bucket against the first product of this one) and turns change totals
+   into an offset per bucket. That summary has one row per user and active
+   hour.
+4. ``visit_no`` = bucket offset + local running count; pieces sharing
+   (category, product, user, visit_no) form one visit.
 
 With ``ties="peers"`` the running count is taken over all rows whose time is
 at most the row's time (a RANGE frame), so rows in the same second share one
@@ -69,11 +71,8 @@ def visit_tuples(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     )
 
 
-def number_visit_tuples(
-    tuples: DataFrame,
-    ties: str = "rows",
-) -> DataFrame:
-    """Add ``visit_no`` to distinct visit tuples (see the module notes)."""
+def _local_runs(tuples: DataFrame, ties: str) -> DataFrame:
+    """Change flags and the running change count within each (user, bucket)."""
     if ties not in VISIT_TIES:
         raise ValueError(f"ties must be one of {VISIT_TIES}, got {ties!r}")
     w = Window.partitionBy("user_id", "bucket").orderBy(*_order_cols())
@@ -87,24 +86,42 @@ def number_visit_tuples(
     if ties == "rows":
         running = F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     else:
-        wr = Window.partitionBy("user_id", "bucket").orderBy("sec")
-        running = F.sum("change").over(wr)
-    whole = Window.partitionBy("user_id", "bucket")
-    local = flagged.withColumns(
-        {
-            "local_changes": running,
-            "_rn": F.row_number().over(w),
-            "_n": F.count(F.lit(1)).over(whole),
-        }
+        running = F.sum("change").over(Window.partitionBy("user_id", "bucket").orderBy("sec"))
+    return flagged.withColumn("local_changes", running)
+
+
+def _pieces(local: DataFrame) -> DataFrame:
+    """Per (user, bucket, category, product, local run): bounds and rows.
+
+    A piece is the part of one visit that falls in one bucket. It also keeps
+    its first and last tuple in (time, product, category) order, from which
+    the bucket's first and last product are read.
+    """
+    return local.groupBy("user_id", "bucket", "category", "product", "local_changes").agg(
+        F.min("sec").alias("lo"),
+        F.max("sec").alias("hi"),
+        F.min("ts").alias("lo_ts"),
+        F.max("ts").alias("hi_ts"),
+        F.sum("rows").alias("rows"),
     )
-    summary = local.groupBy("user_id", "bucket").agg(
-        F.max(F.when(F.col("_rn") == 1, F.col("product"))).alias("first_product"),
-        F.max(F.when(F.col("_rn") == F.col("_n"), F.col("product"))).alias("last_product"),
-        F.sum("change").alias("bucket_changes"),
+
+
+def _bucket_offsets(pieces: DataFrame) -> DataFrame:
+    """Run-number offset of every (user, bucket).
+
+    The bucket's first and last tuples are the least and greatest
+    (time, product, category) over its pieces; struct ordering puts nulls
+    first, as the row order does. Offsets add, bucket by bucket, the changes
+    inside earlier buckets and the change at each bucket edge.
+    """
+    summary = pieces.groupBy("user_id", "bucket").agg(
+        F.min(F.struct("lo", "product", "category")).getField("product").alias("first_product"),
+        F.max(F.struct("hi", "product", "category")).getField("product").alias("last_product"),
+        F.max("local_changes").alias("bucket_changes"),
     )
     wb = Window.partitionBy("user_id").orderBy("bucket")
     prev_last = F.lag("last_product").over(wb)
-    offsets = (
+    return (
         summary.withColumn(
             "edge_change",
             F.when(
@@ -123,21 +140,23 @@ def number_visit_tuples(
         )
         .select(F.col("user_id").alias("_o_user"), F.col("bucket").alias("_o_bucket"), "offset")
     )
-    joined = local.join(
-        offsets,
-        null_safe_equal(local, offsets, [("user_id", "_o_user")])
-        & (local["bucket"] == offsets["_o_bucket"]),
-        "inner",
+
+
+def _with_offsets(df: DataFrame, offsets: DataFrame) -> DataFrame:
+    joined = df.join(
+        offsets, null_safe_equal(df, offsets, [("user_id", "_o_user"), ("bucket", "_o_bucket")]), "inner"
     )
-    return joined.select(
-        "user_id",
-        "bucket",
-        "sec",
-        "product",
-        "category",
-        "rows",
-        "ts",
-        (F.col("offset") + F.col("local_changes")).cast("bigint").alias("visit_no"),
+    return joined.withColumn(
+        "visit_no", (F.col("offset") + F.col("local_changes")).cast("bigint")
+    ).drop("_o_user", "_o_bucket", "offset")
+
+
+def number_visit_tuples(tuples: DataFrame, ties: str = "rows") -> DataFrame:
+    """Add ``visit_no`` to distinct visit tuples (see the module notes)."""
+    local = _local_runs(tuples, ties)
+    offsets = _bucket_offsets(_pieces(local))
+    return _with_offsets(local, offsets).select(
+        "user_id", "bucket", "sec", "product", "category", "rows", "ts", "visit_no"
     )
 
 
@@ -150,16 +169,19 @@ def visit_rows(
 
     Columns: category, product, user_id, visit_no, visit_start, visit_end,
     start_sec, end_sec, duration_seconds, event_count. Every visit is kept,
-    even when several share bounds.
+    even when several share bounds. Visits are assembled from per-bucket
+    pieces, so the join with the bucket offsets and the final shuffle carry
+    one row per piece, not per event.
     """
-    numbered = number_visit_tuples(visit_tuples(events, bucket_seconds), ties)
+    pieces = _pieces(_local_runs(visit_tuples(events, bucket_seconds), ties))
+    numbered = _with_offsets(pieces, _bucket_offsets(pieces))
     return (
         numbered.groupBy("category", "product", "user_id", "visit_no")
         .agg(
-            F.min("ts").alias("visit_start"),
-            F.max("ts").alias("visit_end"),
-            F.min("sec").alias("start_sec"),
-            F.max("sec").alias("end_sec"),
+            F.min("lo_ts").alias("visit_start"),
+            F.max("hi_ts").alias("visit_end"),
+            F.min("lo").alias("start_sec"),
+            F.max("hi").alias("end_sec"),
             F.sum("rows").cast("bigint").alias("event_count"),
         )
         .withColumn("duration_seconds", (F.col("end_sec") - F.col("start_sec")).cast("bigint"))
@@ -195,7 +217,7 @@ def number_visits(
             numbered,
             [("user_id", "_v_user_id"), ("product", "_v_product"), ("category", "_v_category")],
         )
-        & (keyed["_sec_key"] == numbered["_v_sec"])
+        & keyed["_sec_key"].eqNullSafe(numbered["_v_sec"])
         & keyed["event_seconds"].isNotNull()
     )
     return keyed.join(numbered, cond, "left").select(
