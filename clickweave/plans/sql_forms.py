@@ -24,7 +24,9 @@ ev AS (
          nullif(trim(product), '') AS product,
          nullif(trim(user_id), '') AS user_id,
          nullif(trim(event_type), '') AS event_type,
-         CASE WHEN regexp_replace(trim(event_time), ' *: *', ':')
+         CASE WHEN translate(trim(event_time), '123456789', '000000000') = '0000-00-00 00:00:00'
+              THEN try_cast(trim(event_time) AS TIMESTAMP_NTZ)
+              WHEN regexp_replace(trim(event_time), ' *: *', ':')
                    RLIKE '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d+)?$'
               THEN try_cast(substr(regexp_replace(trim(event_time), ' *: *', ':'), 1, 19) AS TIMESTAMP_NTZ)
          END AS event_time
