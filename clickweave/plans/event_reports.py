@@ -22,6 +22,7 @@ from clickweave.plans.common import (
     shop_events,
 )
 from clickweave.sources.tables import EVENT_COLUMNS
+from clickweave.sources.writers import replace_table
 
 
 def normalize_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,11 @@ def deduplicate(raw: DataFrame) -> DataFrame:
     return cleaned.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
 
 
+def write_deduplicated(raw: DataFrame, path: str) -> None:
+    """Write the deduplicated events as a Parquet table, replacing earlier output."""
+    replace_table(deduplicate(raw), path)
+
+
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated event rows collapsed, with the number of copies."""
     return deduplicate(shop_events(spark, data_dir))
