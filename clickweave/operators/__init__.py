@@ -17,6 +17,7 @@ from clickweave.operators.sessions import (
     session_rows,
     session_table,
 )
+from clickweave.operators.transitions import consecutive_pairs, count_transitions
 from clickweave.operators.visits import (
     number_visits,
     product_dwell,
@@ -28,6 +29,8 @@ __all__ = [
     "DEFAULT_BUCKET_SECONDS",
     "DEFAULT_MAX_GAP_SECONDS",
     "approx_quantiles",
+    "consecutive_pairs",
+    "count_transitions",
     "enrich_with_sessions",
     "exact_median",
     "exact_quantiles",

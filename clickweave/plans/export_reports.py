@@ -296,3 +296,69 @@ def _duck_enriched_by_day() -> str:
 
 
 EXPORT_ENRICHED_EVENTS_BY_DAY_SQL = _duck_enriched_by_day()
+
+# DuckDB statements of the CSV line reports. Commas inside quotes are protected
+# by splitting the line on quotes: a segment followed by an odd number of
+# quotes lies inside a quoted field (the same rule as the Spark split).
+_DUCK_LINES = """lines AS (
+  SELECT file_name, line_no, line,
+         list_transform(
+           string_split(
+             array_to_string(
+               list_transform(string_split(line, '"'),
+                              lambda s, i: CASE WHEN (len(string_split(line, '"')) - i) % 2 = 1
+                                             THEN replace(s, ',', chr(1)) ELSE s END),
+               '"'),
+             ','),
+           lambda x: replace(trim(CASE WHEN length(trim(x)) >= 2 AND starts_with(trim(x), '"') AND ends_with(trim(x), '"')
+                                  THEN replace(substr(trim(x), 2, length(trim(x)) - 2), '""', '"')
+                                  ELSE trim(x) END), chr(1), ',')) AS fields
+  FROM event_lines),
+hdr AS (SELECT file_name AS h_file, fields AS h_fields FROM lines WHERE line_no = 1),
+kinds AS (
+  SELECT l.*, CASE WHEN line_no = 1 THEN 'header' WHEN trim(line) = '' THEN 'blank'
+                   WHEN h.h_fields IS NOT NULL AND l.fields = h.h_fields THEN 'header' ELSE 'data' END AS kind
+  FROM lines l LEFT JOIN hdr h ON l.file_name = h.h_file),
+parsed AS (
+  SELECT file_name, line_no, kind,
+         CASE WHEN len(fields) = 5 THEN nullif(fields[1], '') END AS category,
+         CASE WHEN len(fields) = 5 THEN nullif(fields[2], '') END AS product,
+         CASE WHEN len(fields) = 5 THEN nullif(fields[3], '') END AS user_id,
+         CASE WHEN len(fields) = 5 THEN nullif(fields[4], '') END AS event_time,
+         CASE WHEN len(fields) = 5 THEN nullif(fields[5], '') END AS event_type,
+         len(fields) = 5 AS five
+  FROM kinds),
+loaded AS (
+  SELECT *, CAST(@@TIME@@ AS TIMESTAMP) AS event_ts FROM parsed),
+status AS (
+  SELECT *, CASE WHEN kind <> 'data' THEN NULL WHEN NOT five THEN 'bad_fields'
+                 WHEN event_ts IS NULL THEN 'bad_time' ELSE 'ok' END AS status FROM loaded)""".replace("@@TIME@@", DUCK_TIME.format(c="event_time"))
+
+CSV_EVENTS_LOAD_SQL = f"""WITH {_DUCK_LINES}
+SELECT file_name, line_no, category, product, user_id, event_time, event_type, event_ts, status
+FROM status WHERE kind = 'data'"""
+
+EXPORT_FILE_SUMMARY_SQL = f"""WITH {_DUCK_LINES}
+SELECT file_name, CAST(count(*) AS BIGINT) AS total_lines,
+       CAST(count(*) FILTER (WHERE kind = 'header') AS BIGINT) AS header_lines,
+       CAST(count(*) FILTER (WHERE kind = 'blank') AS BIGINT) AS blank_lines,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok_rows,
+       CAST(count(*) FILTER (WHERE status = 'bad_time') AS BIGINT) AS bad_time_rows,
+       CAST(count(*) FILTER (WHERE status = 'bad_fields') AS BIGINT) AS bad_fields_rows,
+       min(event_ts) FILTER (WHERE status = 'ok') AS first_time,
+       max(event_ts) FILTER (WHERE status = 'ok') AS last_time
+FROM status GROUP BY file_name"""
+
+
+def _duck_csv_median() -> str:
+    from clickweave.plans.common import duck_sessions_cte
+
+    return f"""WITH {_DUCK_LINES},
+evs AS (SELECT category, product, user_id, event_type, event_ts AS ts, CAST(epoch(event_ts) AS BIGINT) AS sec
+        FROM status WHERE status = 'ok'),
+{duck_sessions_cte()}
+SELECT category, CAST(count(*) AS BIGINT) AS session_count, CAST(median(duration_seconds) AS DOUBLE) AS median_seconds
+FROM ss GROUP BY category"""
+
+
+CSV_MEDIAN_SESSION_LENGTH_SQL = _duck_csv_median()

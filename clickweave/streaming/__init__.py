@@ -1,0 +1,14 @@
+"""Streaming: feed files as a stream, first-delivery dedup, incremental tables."""
+
+from clickweave.streaming.feed import feed_stream, first_deliveries, kept_feed_rows
+from clickweave.streaming.pipeline import FeedPipeline
+from clickweave.streaming.watermark import closed_sessions, write_closed_sessions
+
+__all__ = [
+    "FeedPipeline",
+    "closed_sessions",
+    "feed_stream",
+    "first_deliveries",
+    "kept_feed_rows",
+    "write_closed_sessions",
+]

@@ -10,6 +10,7 @@ from conftest import raw_events
 
 
 def test_time_variants(spark):
+    # Made-up time texts for the test, valid and deliberately malformed.
     cases = [
         ("2026-03-01 00:09:54", datetime(2026, 3, 1, 0, 9, 54)),
         ("  2026-03-01 00:09:54   ", datetime(2026, 3, 1, 0, 9, 54)),

@@ -21,6 +21,7 @@ def lines_df(spark, files):
 
 
 def test_line_kinds_and_fields(spark):
+    # Made-up export lines for the test, including deliberately broken ones.
     files = {
         "a.csv": [
             HEADER,

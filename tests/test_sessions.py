@@ -1,4 +1,4 @@
-"""Gap sessions: reference scenarios, edge decisions and a brute-force property check."""
+"""Gap sessions: worked scenarios, edge rules and a brute-force property check."""
 
 import random
 from collections import defaultdict
@@ -118,6 +118,7 @@ def test_null_user_is_an_ordinary_group(spark):
 
 
 def test_bad_time_row_is_kept_unsessioned(spark):
+    # "garbage" is a made-up unparseable time for the test.
     df = events(spark, [("A", "p", "u", 0), ("A", "p", "u", "garbage"), ("A", "p", "u", 1000)])
     e = enrich_with_sessions(df).collect()
     assert len(e) == 3
