@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import clean_text
-from clickweave.operators.ranking import exact_median, top_dense_ranks
+from clickweave.operators.ranking import exact_median, exact_quantiles, top_dense_ranks
 from clickweave.operators.transitions import consecutive_pairs, count_transitions
 from clickweave.operators.visits import number_visits, product_dwell, visit_rows, visit_table
 from clickweave.plans.common import clean_shop_events, duck_events_cte, duck_visits_cte, shop_events
@@ -109,6 +109,29 @@ SELECT category, CAST(count(*) AS BIGINT) AS visit_count, CAST(median(duration_s
 FROM vv GROUP BY category"""
 
 
+def visit_length_quantiles_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (category, product): visits, exact median and 90th percentile of visit length.
+
+    A short median with a long tail marks products that are glanced at by
+    most and studied by a few; zero-length visits count.
+    """
+    v = _visits(spark, data_dir)
+    p50, p90 = exact_quantiles("duration_seconds", [0.5, 0.9])
+    return v.groupBy("category", "product").agg(
+        F.count(F.lit(1)).cast("bigint").alias("visit_count"),
+        p50.alias("p50_seconds"),
+        p90.alias("p90_seconds"),
+    )
+
+
+VISIT_LENGTH_QUANTILES_PER_PRODUCT_SQL = f"""WITH {duck_events_cte()},
+{duck_visits_cte()}
+SELECT category, product, CAST(count(*) AS BIGINT) AS visit_count,
+       CAST(quantile_cont(duration_seconds, 0.5) AS DOUBLE) AS p50_seconds,
+       CAST(quantile_cont(duration_seconds, 0.9) AS DOUBLE) AS p90_seconds
+FROM vv GROUP BY category, product"""
+
+
 def top_products_by_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products holding the ten highest dense ranks of distinct visitors per category."""
     d = product_dwell(_visits(spark, data_dir))
