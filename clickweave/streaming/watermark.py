@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.cleaning import event_seconds, parse_event_time
 from clickweave.operators.normalize import normalize_events
 from clickweave.operators.sessions import DEFAULT_MAX_GAP_SECONDS
+from clickweave.sources.tables import EVENT_COLUMNS
 
 
 def closed_sessions(
@@ -28,14 +30,21 @@ def closed_sessions(
 ) -> DataFrame:
     """Streaming sessions of cleaned feed rows, closed by the watermark.
 
+    Redeliveries (the same five raw texts again) are dropped while they are
+    within the watermark delay, with state that the watermark expires.
     Columns: category, user_id, session_start, session_end, duration_seconds,
     event_count. Rows with no valid time are left out.
     """
-    ev = normalize_events(feed, keep_time_text=False).where(F.col("event_seconds").isNotNull())
-    ev = ev.withColumn("event_instant", F.timestamp_seconds("event_seconds"))
+    instant = F.timestamp_seconds(event_seconds(parse_event_time("event_time")))
+    raw = (
+        feed.withColumn("event_instant", instant)
+        .where(F.col("event_instant").isNotNull())
+        .withWatermark("event_instant", watermark_delay)
+        .dropDuplicatesWithinWatermark(list(EVENT_COLUMNS))
+    )
+    ev = normalize_events(raw, keep_time_text=False)
     windowed = (
-        ev.withWatermark("event_instant", watermark_delay)
-        .groupBy("category", "user_id", F.session_window("event_instant", f"{max_gap_seconds} seconds"))
+        ev.groupBy("category", "user_id", F.session_window("event_instant", f"{max_gap_seconds} seconds"))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
