@@ -21,7 +21,6 @@ from clickweave.plans.common import DUCK_TIME, clean_shop_events, duck_clean, ev
 from clickweave.runtime import checkpoint_root, fresh_path
 from clickweave.sources.csv_lines import (
     KIND_BLANK,
-    KIND_DATA,
     KIND_HEADER,
     STATUS_BAD_FIELDS,
     STATUS_BAD_TIME,
@@ -275,19 +274,6 @@ SELECT category,
        CAST(count(*) AS BIGINT) AS row_count, CAST(max(lateness_seconds) AS BIGINT) AS max_lateness_seconds
 FROM f GROUP BY ALL"""
 
-__all__ = [
-    "KIND_DATA",
-    "csv_events_load",
-    "csv_median_session_length",
-    "export_enriched_events_by_day",
-    "export_file_summary",
-    "files_with_bad_rows",
-    "late_arrivals_report",
-    "register_export_load",
-    "stitched_sessions_across_days",
-    "write_enriched_by_day",
-]
-
 
 def _duck_enriched_by_day() -> str:
     from clickweave.plans.session_reports import ENRICH_EVENTS_BY_SESSION_SQL
