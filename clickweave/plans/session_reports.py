@@ -21,6 +21,7 @@ from clickweave.operators.sessions import (
     label_with_sessions,
     link_intervals,
     local_intervals,
+    null_safe_equal,
     number_sessions,
     session_intervals,
     session_rows,
@@ -571,6 +572,127 @@ SELECT category, CAST(count(*) AS BIGINT) AS session_count, CAST(avg(k) AS DOUBL
 FROM k GROUP BY category"""
 
 
+# Funnel stages in order: the action labels of a product view, an add to cart
+# and an order-status check. Labels are compared in lower case without any
+# "?..." tracking suffix, so "open product page?ref=..." is a view.
+FUNNEL_STAGES = ("open product page", "add to cart", "check order status")
+
+
+def _funnel_stage(event_type: str):
+    label = F.lower(F.substring_index(F.col(event_type), "?", 1))
+    stage = None
+    for i, name in enumerate(FUNNEL_STAGES, start=1):
+        stage = F.when(label == name, i) if stage is None else stage.when(label == name, i)
+    return stage
+
+
+def session_event_type_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: sessions reaching view, then add to cart, then order check."""
+    return event_type_funnel(clean_shop_events(spark, data_dir))
+
+
+def event_type_funnel(ev: DataFrame) -> DataFrame:
+    """Ordered funnel over the gap sessions of normalised events, per category.
+
+    A session reaches the first stage with its first view; it reaches each
+    later stage with an event of that stage at or after the second it reached
+    the one before (equal seconds count as in order). Rates are null when the
+    previous stage has no sessions.
+
+    Stage events shrink to distinct (key, second, stage) before moving, and
+    the ordering joins meet one row per session, so a session of a heavy user
+    costs at most one row per second it spans.
+    """
+    linked = session_intervals(ev)
+    staged = (
+        ev.withColumn("_stage", _funnel_stage("event_type"))
+        .where(F.col("_stage").isNotNull())
+        .groupBy("category", "user_id", "event_seconds", "_stage")
+        .agg(F.min("event_seconds").alias("_timed"))
+        .where(F.col("_timed").isNotNull())
+        .drop("_timed")
+    )
+    labelled = label_with_sessions(
+        staged, linked, SESSION_KEYS, DEFAULT_BUCKET_SECONDS, {"session_no": F.col("_iv_session_no")}
+    )
+    keys = [*SESSION_KEYS, "session_no"]
+
+    def reached(stage: int, previous: DataFrame | None) -> DataFrame:
+        at = labelled.where(F.col("_stage") == stage)
+        if previous is None:
+            return at.groupBy(*keys).agg(F.min("event_seconds").alias("reached_at"))
+        prev = previous.select([F.col(c).alias(f"_p_{c}") for c in previous.columns])
+        at = at.join(prev, null_safe_equal(at, prev, [(k, f"_p_{k}") for k in keys]))
+        # The order test sits inside the aggregate: as a filter it would let the
+        # optimizer infer a not-null test on the time and parse it in the scan.
+        in_order = F.when(F.col("event_seconds") >= F.col("_p_reached_at"), F.col("event_seconds"))
+        return (
+            at.groupBy(*keys)
+            .agg(F.min(in_order).alias("reached_at"))
+            .where(F.col("reached_at").isNotNull())
+        )
+
+    viewed = reached(1, None)
+    carted = reached(2, viewed)
+    ordered = reached(3, carted)
+
+    sessions = session_rows(ev).select("category", F.lit(0).alias("_stage"))
+    tagged = sessions.unionByName(
+        viewed.select("category", F.lit(1).alias("_stage"))
+    ).unionByName(carted.select("category", F.lit(2).alias("_stage"))).unionByName(
+        ordered.select("category", F.lit(3).alias("_stage"))
+    )
+
+    def count_at(stage: int):
+        return F.sum(F.when(F.col("_stage") == stage, 1).otherwise(0)).cast("bigint")
+
+    out = tagged.groupBy("category").agg(
+        count_at(0).alias("session_count"),
+        count_at(1).alias("view_sessions"),
+        count_at(2).alias("cart_sessions"),
+        count_at(3).alias("order_sessions"),
+    )
+    return out.withColumns(
+        {
+            "view_to_cart_rate": F.col("cart_sessions").cast("double")
+            / F.nullif(F.col("view_sessions"), F.lit(0)),
+            "cart_to_order_rate": F.col("order_sessions").cast("double")
+            / F.nullif(F.col("cart_sessions"), F.lit(0)),
+        }
+    )
+
+
+_DUCK_STAGE = (
+    "CASE lower(split_part(event_type, '?', 1)) "
+    + " ".join(f"WHEN '{name}' THEN {i}" for i, name in enumerate(FUNNEL_STAGES, start=1))
+    + " END"
+)
+
+SESSION_EVENT_TYPE_FUNNEL_SQL = f"""WITH {duck_events_cte()},
+{duck_sessions_cte()},
+st AS (SELECT category, user_id, session_no, sec, {_DUCK_STAGE} AS stage FROM sn),
+f1 AS (SELECT category, user_id, session_no, min(sec) AS t FROM st WHERE stage = 1 GROUP BY ALL),
+f2 AS (SELECT st.category, st.user_id, st.session_no, min(st.sec) AS t
+       FROM st JOIN f1 ON st.category IS NOT DISTINCT FROM f1.category AND st.user_id IS NOT DISTINCT FROM f1.user_id
+                      AND st.session_no = f1.session_no
+       WHERE st.stage = 2 AND st.sec >= f1.t GROUP BY ALL),
+f3 AS (SELECT st.category, st.user_id, st.session_no, min(st.sec) AS t
+       FROM st JOIN f2 ON st.category IS NOT DISTINCT FROM f2.category AND st.user_id IS NOT DISTINCT FROM f2.user_id
+                      AND st.session_no = f2.session_no
+       WHERE st.stage = 3 AND st.sec >= f2.t GROUP BY ALL),
+c AS (
+  SELECT ss.category, CAST(count(*) AS BIGINT) AS session_count, CAST(count(f1.t) AS BIGINT) AS view_sessions,
+         CAST(count(f2.t) AS BIGINT) AS cart_sessions, CAST(count(f3.t) AS BIGINT) AS order_sessions
+  FROM ss
+  LEFT JOIN f1 ON ss.category IS NOT DISTINCT FROM f1.category AND ss.user_id IS NOT DISTINCT FROM f1.user_id AND ss.session_no = f1.session_no
+  LEFT JOIN f2 ON ss.category IS NOT DISTINCT FROM f2.category AND ss.user_id IS NOT DISTINCT FROM f2.user_id AND ss.session_no = f2.session_no
+  LEFT JOIN f3 ON ss.category IS NOT DISTINCT FROM f3.category AND ss.user_id IS NOT DISTINCT FROM f3.user_id AND ss.session_no = f3.session_no
+  GROUP BY ss.category)
+SELECT *, CAST(cart_sessions AS DOUBLE) / nullif(view_sessions, 0) AS view_to_cart_rate,
+       CAST(order_sessions AS DOUBLE) / nullif(cart_sessions, 0) AS cart_to_order_rate
+FROM c"""
+
+
 def parallel_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping sessions of one user in two different categories.
 

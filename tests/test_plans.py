@@ -31,6 +31,7 @@ CORE = {
     "product_visit_numbers": product_reports.product_visit_numbers,
     "product_transitions": product_reports.product_transitions,
     "heavy_users": event_reports.heavy_users,
+    "session_event_type_funnel": session_reports.session_event_type_funnel,
 }
 
 
