@@ -173,12 +173,17 @@ def session_intervals(
     return link_intervals(local_intervals(times, keys, max_gap_seconds), keys, max_gap_seconds)
 
 
-def sessions_from_intervals(linked: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
+def sessions_from_intervals(
+    linked: DataFrame,
+    keys: Sequence[str] = SESSION_KEYS,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
     """One row per session from linked intervals.
 
     Columns: keys, session_no, session_start, session_end, start_sec, end_sec,
-    duration_seconds, event_count.
+    duration_seconds, event_count, and one column per ``extra`` aggregate.
     """
+    more = [agg.alias(name) for name, agg in (extra or {}).items()]
     return (
         linked.groupBy(*keys, "session_no")
         .agg(
@@ -187,6 +192,7 @@ def sessions_from_intervals(linked: DataFrame, keys: Sequence[str] = SESSION_KEY
             F.min("lo").alias("start_sec"),
             F.max("hi").alias("end_sec"),
             F.sum("rows").cast("bigint").alias("event_count"),
+            *more,
         )
         .withColumn("duration_seconds", (F.col("end_sec") - F.col("start_sec")).cast("bigint"))
     )
