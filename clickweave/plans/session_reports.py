@@ -600,7 +600,7 @@ def event_type_funnel(ev: DataFrame) -> DataFrame:
     previous stage has no sessions.
 
     Stage events shrink to distinct (key, second, stage) before moving, and
-    the ordering joins meet one row per session, so a session of a heavy user
+    the ordering join meets one row per session, so a session of a heavy user
     costs at most one row per second it spans.
     """
     linked = session_intervals(ev)
@@ -617,26 +617,30 @@ def event_type_funnel(ev: DataFrame) -> DataFrame:
     )
     keys = [*SESSION_KEYS, "session_no"]
 
-    def reached(stage: int, previous: DataFrame | None) -> DataFrame:
-        at = labelled.where(F.col("_stage") == stage)
-        if previous is None:
-            return at.groupBy(*keys).agg(F.min("event_seconds").alias("reached_at"))
-        prev = previous.select([F.col(c).alias(f"_p_{c}") for c in previous.columns])
-        at = at.join(prev, null_safe_equal(at, prev, [(k, f"_p_{k}") for k in keys]))
-        # The order test sits inside the aggregate: as a filter it would let the
-        # optimizer infer a not-null test on the time and parse it in the scan.
-        in_order = F.when(F.col("event_seconds") >= F.col("_p_reached_at"), F.col("event_seconds"))
-        return (
-            at.groupBy(*keys)
-            .agg(F.min(in_order).alias("reached_at"))
-            .where(F.col("reached_at").isNotNull())
-        )
-
-    viewed = reached(1, None)
-    carted = reached(2, viewed)
-    ordered = reached(3, carted)
-
-    sessions = session_rows(ev).select("category", F.lit(0).alias("_stage"))
+    viewed = (
+        labelled.where(F.col("_stage") == 1)
+        .groupBy(*keys)
+        .agg(F.min("event_seconds").alias("_viewed_at"))
+    )
+    first = viewed.select([F.col(c).alias(f"_p_{c}") for c in viewed.columns])
+    later = labelled.where(F.col("_stage") >= 2)
+    later = later.join(first, null_safe_equal(later, first, [(k, f"_p_{k}") for k in keys]))
+    # A session reaches the cart stage at its first cart at or after its first
+    # view, and the order stage when its last order check is at or after that,
+    # so one join and one aggregate settle both. The order tests sit inside
+    # the aggregate: as a filter they would let the optimizer infer a not-null
+    # test on the time and parse it in the scan.
+    sec = F.col("event_seconds")
+    steps = later.groupBy(*keys).agg(
+        F.min(F.when((F.col("_stage") == 2) & (sec >= F.col("_p__viewed_at")), sec)).alias("_carted_at"),
+        F.max(F.when(F.col("_stage") == 3, sec)).alias("_last_order"),
+    )
+    carted = steps.where(F.col("_carted_at").isNotNull())
+    ordered = carted.where(F.col("_last_order") >= F.col("_carted_at"))
+
+    # Local intervals of one key never overlap, so exactly one linked interval
+    # per session starts at the session's start: one row per session, no shuffle.
+    sessions = linked.where(F.col("lo") == F.col("start_sec")).select("category", F.lit(0).alias("_stage"))
     tagged = sessions.unionByName(
         viewed.select("category", F.lit(1).alias("_stage"))
     ).unionByName(carted.select("category", F.lit(2).alias("_stage"))).unionByName(
