@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+_made: list[str] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -20,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: set it to a shared folder before running this job"
             )
@@ -31,5 +35,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path below the checkpoint root for one run of ``name``."""
-    return f"{checkpoint_root(spark)}/clickweave-{name}-{uuid.uuid4().hex}"
+    """A new, unused folder path below the checkpoint root for one run of ``name``.
+
+    What is written there is removed when the program ends normally.
+    """
+    if not _made:
+        atexit.register(_remove_made)
+    path = f"{checkpoint_root(spark)}/clickweave-{name}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later reads survive lost executors and see the same rows each time, so
+    row numbers given before this point stay valid.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_made() -> None:
+    sc = SparkContext._active_spark_context
+    if sc is None or sc._jsc is None:
+        return
+    for path in _made:
+        target = sc._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(sc._jsc.hadoopConfiguration()).delete(target, True)
