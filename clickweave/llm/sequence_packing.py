@@ -14,10 +14,12 @@ shorter than the grid. Tails are laid end to end in sequences of their own.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from functools import cache
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from tokenizers import Tokenizer
 
 from clickweave.runtime import stage
 
-MOST_CACHED_WORDS = 300_000
+MOST_CACHED_WORDS = 1_000_000
 
 PIECES = (
     "task int, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, units int, place long"
@@ -40,6 +42,7 @@ class WordTokens:
     """Token ids of texts, for tokenizers that drop blanks and treat words apart."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self._tokenizer = Tokenizer.from_file(path)
         self._forget()
 
@@ -47,15 +50,28 @@ class WordTokens:
         self._number: dict[str, int] = {}
         self._first = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
+        self._stems: dict[str, list[int]] = {"": []}
 
     def _learn(self, words: list[str]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self._number]
+        new = [w for w in set(words) if w not in self._number]
         if not new:
             return
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        # Punctuation after a letter is a token of its own, so "word," and "Word" need no new work after "word".
+        halves = []
+        for w in new:
+            stem = w.rstrip(string.punctuation)
+            if not stem or not stem[-1].isalpha() or "|>" in w:
+                halves.append((w, ""))
+            else:
+                halves.append((stem.lower() if stem.isascii() else stem, w[len(stem) :]))
+        stems = self._stems
+        unknown = list({h for pair in halves for h in pair if h not in stems})
+        found = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+        stems.update(zip(unknown, [e.ids for e in found], strict=True))
+        ids = [stems[a] + stems[b] for a, b in halves]
         self._number.update(zip(new, range(len(self._number), len(self._number) + len(new)), strict=True))
         self._first = np.concatenate([self._first, self._first[-1] + np.cumsum([len(i) for i in ids])])
-        self._ids = np.concatenate([self._ids, np.array([t for i in ids for t in i], np.uint32)])
+        self._ids = np.concatenate([self._ids, np.array(list(chain.from_iterable(ids)), np.uint32)])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -70,6 +86,12 @@ class WordTokens:
             yield self._ids[np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)]
 
 
+@cache
+def _word_tokens(path: str) -> WordTokens:
+    """One per Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokens(path)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, *, sequence: int = 4096, grid: int = 32, end_id: int = 2, parts: int = 3
 ) -> DataFrame:
@@ -85,10 +107,10 @@ def pack_documents(
         raise ValueError("sequence must be a multiple of grid")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, task, seen = WordTokens(tokenizer), TaskContext.get().partitionId(), Counter()
+        tokens, task, seen = _word_tokens(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for top in range(0, len(batch), 200):
-                part = batch.slice(top, 200)
+            for top in range(0, len(batch), 500):
+                part = batch.slice(top, 500)
                 rows = []
                 texts = [t or "" for t in part["text"].to_pylist()]
                 for doc, ids in zip(part["doc_id"].to_pylist(), tokens.encode(texts), strict=True):
