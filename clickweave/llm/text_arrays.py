@@ -19,6 +19,7 @@ SLICE_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256, np.uint64) | np.uint64(1)
+_BYTES = _CODES.copy()
 _CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -61,6 +62,18 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = last
 
 
+def byte_sums(data: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
+    """Running sums from which ``string_hashes`` takes the hash of any stretch of ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_BYTES if codes is None else codes)[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def string_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to its end; equal strings have equal hashes."""
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
+
+
 class Words(NamedTuple):
     """``first[d]`` to ``first[d + 1]`` are the words of text d."""
 
@@ -68,6 +81,23 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+
+def prefixes_of(words: Words, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of every word, or of the whole word if it is shorter."""
+    return string_hashes(words.sums, words.starts, np.minimum(words.starts + size, words.ends))
+
+
+def grams_of(hashes: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of all runs of ``k`` values, in order; runs may span texts."""
+    n = len(hashes) - k + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    rolled = np.zeros(n, np.uint64)
+    for i in range(k):
+        rolled = rolled * np.uint64(0xA24BAED4963EE407) + hashes[i : i + n]
+    return mix(rolled, k)
 
 
 def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -75,7 +105,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64))
+        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), np.zeros(1, np.uint64))
     space = _SPACE[data]
     after = np.empty(n + 1, bool)
     after[0] = after[n] = True
@@ -85,10 +115,8 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     after[:n] = space
     after[offsets] = True
     ends = np.flatnonzero(after[1:] & ~space) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * _power_table(_BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, n)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    sums = byte_sums(data, _CODES)
+    return Words(string_hashes(sums, starts, ends), starts, ends, np.searchsorted(starts, offsets), sums)
 
 
 def shingles_of(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
