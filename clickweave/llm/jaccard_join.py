@@ -42,14 +42,16 @@ BITMAP_WORDS = 64
 def near_duplicate_documents(
     docs: DataFrame, *, words: int = 5, threshold: tuple[int, int] = (80, 100)
 ) -> DataFrame:
-    """Columns doc_id, n_shingles, component_id, keep and text_hash, one row per row of ``docs``.
+    """Columns doc_id, n_shingles, component_id, leads and text_hash, one row per row of ``docs``.
 
     Documents link when ``100 * shared >= 80 * united`` for the default
     threshold (80, 100); component_id is the smallest doc_id reachable by
     links. A null or blank text has no shingles and links with nothing, so its
     component is itself; a text of fewer words than a shingle is one shingle.
     Repeated rows are documents of their own. Null doc_ids stay null and give
-    way to any other doc_id. Columns besides doc_id and text are ignored.
+    way to any other doc_id. leads marks the document that can stand for its
+    group, and every document without shingles. Columns besides doc_id and text
+    are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -227,17 +229,28 @@ def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
         F.coalesce("root_a", "set_a").alias("root_a"),
         F.coalesce("root_b", "set_b").alias("root_b"),
     )
-    least = (
-        grouped.where("n_shingles > 0").groupBy("root_a", "root_b").agg(F.min("doc_id").alias("least_id"))
-    )
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    least = grouped.where("n_shingles > 0").groupBy("root_a", "root_b").agg(F.min(place).alias("least"))
+    linked = F.col("n_shingles") > 0
     return grouped.join(least, ["root_a", "root_b"], "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(linked, F.col("least.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        (~linked | (place == F.col("least"))).alias("leads"),
         "text_hash",
     )
 
 
+def one_of_each_group(docs: DataFrame, *, words: int = 5, threshold: tuple[int, int] = (80, 100)) -> DataFrame:
+    """``docs`` without near duplicates: the leading document of each group, once, and all without shingles."""
+    found = near_duplicate_documents(docs, words=words, threshold=threshold)
+    kept = found.where("leads").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("hash"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    rows = whole.join(kept, same, "left_semi").withColumn("id", F.col("doc.doc_id"))
+    return rows.dropDuplicates(["id", "hash"]).select("doc.*")
+
+
 def tree_links(sets: list[np.ndarray], threshold: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of the links between ``sets`` (sorted distinct hashes), as two index arrays."""
     num, den = threshold

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from clickweave.llm.jaccard_join import near_duplicate_documents, tree_links
+from clickweave.llm.jaccard_join import near_duplicate_documents, one_of_each_group, tree_links
 
 
 def shingle_set(text, k):
@@ -63,6 +63,10 @@ def test_repeated_rows_null_ids_and_no_rows(documents):
         ("None", "None"),
     ]
     assert near_duplicate_documents(documents([])).count() == 0
+    rows = [(4, text), (4, text), (None, text), (5, text + " x"), (7, "other words"), (8, ""), (9, None)]
+    kept = one_of_each_group(documents(rows))
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 7, 8, 9]
+    assert kept.columns == documents([]).columns
 
 
 def test_tree_walk_finds_every_link():
