@@ -7,7 +7,7 @@ size, so sampled places stand in for most of them:
 
 1. Every window of ``width`` bytes has a leader, the smallest hash inside it.
    Leaders are the cover sample: equal windows have equal leaders. Runs of
-   windows with one leader are a row each, and are sorted by leader and name.
+   windows with one leader are a row each, and are grouped by leader and name.
 2. Runs alone with their leader cannot repeat. Runs that share their name with
    another are repeats throughout.
 3. The rest, around the edges of repeated passages, goes back to the texts:
@@ -23,9 +23,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clickweave.llm.text_arrays import byte_sums, string_hashes, text_slices
 from clickweave.llm.window_anchors import window_runs
@@ -47,10 +46,13 @@ def without_repeats(docs: DataFrame, *, width: int = 200, gram: int = 32) -> Dat
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.select("doc_id", "text", F.xxhash64("text").alias("text_a"), F.hash("text").alias("text_b"))
     runs = _shared_runs(texts, width, gram)
-    found = stage(_sorted_buckets(_run_bytes(texts, runs, width), width), "bucket-repeats")
-    late = _with_neighbours(found.where("name is not null"), "leader", ["name", *TEXT_KEY, "start"]).where("same")
+    kinds = stage(_kinds(runs), "run-kinds")
+    found = stage(_sorted_buckets(_run_bytes(texts, kinds, width), width), "bucket-repeats")
+    open_ = found.where("name is not null")
+    twice = open_.groupBy("leader", "name").agg(F.count("*").alias("n")).where("n > 1")
+    late = open_.join(twice, ["leader", "name"])
     repeats = (
-        runs.where("same")
+        runs.join(kinds.where("n > 1").select("leader", "name"), ["leader", "name"])
         .select(*TEXT_KEY, "start", "count")
         .unionByName(found.where("name is null").select(*TEXT_KEY, "start", "count"))
         .unionByName(late.select(*TEXT_KEY, "start", "count"))
@@ -58,23 +60,6 @@ def without_repeats(docs: DataFrame, *, width: int = 200, gram: int = 32) -> Dat
     return _cut(texts, repeats, width)
 
 
-def _with_neighbours(rows: DataFrame, bucket: str, order: list[str]) -> DataFrame:
-    """Adds ``same`` (a neighbour has this name) and ``other`` (one has another name); drops repeats of a place."""
-    by = Window.partitionBy(bucket).orderBy(*order)
-
-    def beside(step) -> tuple[Column, Column]:
-        name = step("name").over(by)
-        return F.coalesce(name == F.col("name"), F.lit(False)), F.coalesce(name != F.col("name"), F.lit(False))
-
-    (same_before, other_before), (same_after, other_after) = beside(F.lag), beside(F.lead)
-    again = same_before
-    for c in (*TEXT_KEY, "start"):
-        again = again & (F.lag(c).over(by) == F.col(c))
-    return rows.withColumns(
-        {"same": same_before | same_after, "other": other_before | other_after, "again": again}
-    ).where("not again")
-
-
 def _shared_runs(texts: DataFrame, width: int, gram: int) -> DataFrame:
     """Runs of windows whose leader leads elsewhere too."""
 
@@ -98,13 +83,26 @@ def _shared_runs(texts: DataFrame, width: int, gram: int) -> DataFrame:
     runs = texts.select("text", *TEXT_KEY).mapInArrow(
         scan, "text_a long, text_b int, start long, count long, leader long, name long"
     )
-    judged = _with_neighbours(runs, "leader", ["name", *TEXT_KEY, "start"]).where("same or other")
-    return stage(judged.drop("name", "again"), "shared-runs")
+    runs = stage(runs, "window-runs")
+    # Hot leaders are counted before they are shuffled, and joined rather than gathered.
+    shared = (
+        runs.groupBy("leader")
+        .agg(F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("mixed"))
+        .where("n > 1")
+        .drop("n")
+    )
+    return stage(runs.join(shared, "leader"), "shared-runs")
+
+
+def _kinds(runs: DataFrame) -> DataFrame:
+    """Runs with the same bytes as one row: how many there are, and the place of one of them."""
+    places = [F.first(c).alias(c) for c in (*TEXT_KEY, "start", "count", "mixed")]
+    return runs.groupBy("leader", "name").agg(F.count("*").alias("n"), *places)
 
 
-def _run_bytes(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+def _run_bytes(texts: DataFrame, kinds: DataFrame, width: int) -> DataFrame:
     """The bytes of runs that have to be compared suffix by suffix."""
-    wanted = runs.where("other").groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "count", "leader")).alias("runs"))
+    wanted = kinds.where("mixed").groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "count", "leader")).alias("runs"))
     one = texts.select("text", *TEXT_KEY).dropDuplicates(TEXT_KEY)
     size = (F.col("count") + (width - 1)).cast("int")
     return (
@@ -195,7 +193,7 @@ def _cut(texts: DataFrame, repeats: DataFrame, width: int) -> DataFrame:
                 ["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    by_text = repeats.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    by_text = repeats.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "count")).alias("runs"))
     kind = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
     return (
         texts.join(by_text, TEXT_KEY, "left")
