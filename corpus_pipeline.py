@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles agree to 80 % or more."""
-    return one_of_each_group(docs, words=5, threshold=(80, 100))
+    """One document of each group whose five-word shingles agree to 90 % or more."""
+    return one_of_each_group(docs, words=5, threshold=(90, 100))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
