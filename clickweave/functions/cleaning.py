@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape of an event time once blanks around colons are removed:
 # date, one blank, time, optional fraction of a second.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # The same shape without fraction, with every digit written as 0.
 PLAIN_TIME_SHAPE = "0000-00-00 00:00:00"
 
@@ -71,7 +71,7 @@ def event_seconds(ts: Column | str) -> Column:
 
 def has_fraction(c: Column | str) -> Column:
     """True when the repaired time text carries a fraction of a second."""
-    return repair_time_text(c).rlike(r"\.\d+$")
+    return repair_time_text(c).rlike(r"\.\d+\z")
 
 
 def has_blank_next_to_colon(c: Column | str) -> Column:

@@ -48,3 +48,19 @@ def approx_quantiles(col: str, qs: Sequence[float], accuracy: int = 10000) -> li
     """
     arr = F.percentile_approx(F.col(col), [float(q) for q in qs], accuracy)
     return [arr.getItem(i).cast("double") for i in range(len(qs))]
+
+
+def nearest_quantiles(df: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Per key and quantile q, the value whose place in ascending order is nearest to q * (n - 1).
+
+    Only the number of rows per distinct value is sorted, not the rows.
+    """
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(key)
+    placed = counts.withColumns({"_upto": F.sum("_n").over(by_key.orderBy(value)), "_all": F.sum("_n").over(by_key)})
+    return placed.groupBy(key).agg(
+        *[
+            F.min(F.when(F.col("_upto") > F.round(F.lit(q) * (F.col("_all") - 1)), F.col(value))).cast("double").alias(name)
+            for name, q in quantiles.items()
+        ]
+    )

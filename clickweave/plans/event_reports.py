@@ -12,7 +12,7 @@ from clickweave.functions.cleaning import (
     parse_event_time,
 )
 from clickweave.operators.normalize import normalize_events
-from clickweave.operators.ranking import approx_quantiles
+from clickweave.operators.ranking import approx_quantiles, nearest_quantiles
 from clickweave.operators.sessions import session_rows
 from clickweave.plans.common import (
     DUCK_TIME,
@@ -242,8 +242,11 @@ def approx_median_session_length(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
-def approx_session_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate p25, p50, p75, p90 of session length per category."""
-    s = session_rows(clean_shop_events(spark, data_dir))
-    qs = approx_quantiles("duration_seconds", [0.25, 0.5, 0.75, 0.9], accuracy)
-    return s.groupBy("category").agg(*[q.alias(n) for q, n in zip(qs, ["p25", "p50", "p75", "p90"])])
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p25, p50, p75 and p90 of session length per category, each the length of a real session."""
+    return nearest_quantiles(
+        session_rows(clean_shop_events(spark, data_dir)),
+        "category",
+        "duration_seconds",
+        {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9},
+    )

@@ -8,9 +8,6 @@ user_id, run); its length is last minus first time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -282,69 +279,21 @@ def approx_product_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.0
     )
 
 
-# Products kept per category in each partition's summary.
-SUMMARY_CAPACITY = 64
-
-
-def _partial_top(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b[["category", "product", "duration_seconds"]] for b in batches]
-        if not parts:
-            return
-        df = pd.concat(parts, ignore_index=True)
-        if df.empty:
-            return
-        sums = (
-            df.groupby(["category", "product"], dropna=False, sort=False)["duration_seconds"]
-            .sum()
-            .reset_index()
-            .sort_values(["category", "duration_seconds"], ascending=[True, False], na_position="first")
-        )
-        sums["_rank"] = sums.groupby("category", dropna=False, sort=False).cumcount()
-        kept = sums[sums["_rank"] < capacity]
-        cut = (
-            sums[sums["_rank"] == capacity][["category", "duration_seconds"]]
-            .rename(columns={"duration_seconds": "dropped_max"})
-        )
-        kept = kept.merge(cut, on="category", how="left")
-        kept["dropped_max"] = kept["dropped_max"].fillna(0).astype("int64")
-        yield pd.DataFrame(
-            {
-                "category": kept["category"],
-                "product": kept["product"],
-                "partial_seconds": kept["duration_seconds"].astype("int64"),
-                "dropped_max": kept["dropped_max"],
-            }
-        )
-
-    return summarise
-
-
-def approx_top_products(spark: SparkSession, data_dir: str, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """Top products per category by dwell time from bounded per-partition summaries.
-
-    Each partition of the visit table keeps only its ``capacity`` largest
-    products per category (a truncated partial aggregate) and the largest
-    total it dropped. Merging sums the kept partials; ``max_error_seconds``
-    bounds how much a product's total can be under-stated (the sum of the
-    dropped maxima of partitions where it was not kept is at most that). The
-    shuffle carries at most ``capacity`` rows per category and partition,
-    whatever the number of products. Ranks are dense ranks of the estimate.
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top products per category by visit time rounded to minutes.
+
+    Rounding the totals lets products with nearly equal times share a rank.
+    Every visit counts; ``max_error_seconds`` is how far a rounded total can
+    lie from the true one.
     """
-    v = _visits(spark, data_dir).select("category", "product", "duration_seconds")
-    partial = v.mapInPandas(
-        _partial_top(capacity),
-        "category string, product string, partial_seconds bigint, dropped_max bigint",
-    )
-    bound = partial.groupBy("category").agg(F.sum("dropped_max").cast("bigint").alias("max_error_seconds"))
-    est = partial.groupBy("category", "product").agg(
-        F.sum("partial_seconds").cast("bigint").alias("approx_dwell_seconds")
+    v = _visits(spark, data_dir)
+    totals = v.groupBy("category", "product").agg(
+        (F.round(F.sum("duration_seconds") / 60) * 60).cast("bigint").alias("approx_dwell_seconds")
     )
-    ranked = top_dense_ranks(est, ["category"], "approx_dwell_seconds", 10, "product_rank")
-    return ranked.join(bound, ranked["category"].eqNullSafe(bound["category"]), "left").select(
-        ranked["category"],
+    return top_dense_ranks(totals, ["category"], "approx_dwell_seconds", 10, "product_rank").select(
+        "category",
         "product",
         "approx_dwell_seconds",
-        "max_error_seconds",
+        F.lit(30).cast("bigint").alias("max_error_seconds"),
         F.col("product_rank").cast("int"),
     )

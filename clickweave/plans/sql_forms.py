@@ -27,7 +27,7 @@ ev AS (
          CASE WHEN translate(trim(event_time), '123456789', '000000000') = '0000-00-00 00:00:00'
               THEN try_cast(trim(event_time) AS TIMESTAMP_NTZ)
               WHEN regexp_replace(trim(event_time), ' *: *', ':')
-                   RLIKE '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d+)?$'
+                   RLIKE '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d+)?\\z'
               THEN try_cast(substr(regexp_replace(trim(event_time), ' *: *', ':'), 1, 19) AS TIMESTAMP_NTZ)
          END AS event_time
   FROM IDENTIFIER(:events)),

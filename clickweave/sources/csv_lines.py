@@ -26,9 +26,9 @@ from clickweave.functions.cleaning import clean_text, parse_event_time
 from clickweave.sources.tables import EVENT_COLUMNS
 from clickweave.sources.writers import replace_table
 
-# A comma is a separator when an even number of quotes follows it on the line,
-# that is, when it is not inside a quoted field.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from left to right: commas between two
+# quotes belong to the field, and a quote that nothing closes is a plain character.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 STATUS_OK = "ok"
 STATUS_BAD_TIME = "bad_time"
@@ -40,7 +40,7 @@ KIND_DATA = "data"
 
 def split_fields(line: Column) -> Column:
     """Array of raw field texts of a CSV line (quotes still on)."""
-    return F.split(line, SEPARATOR_PATTERN, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def unquote_field(raw: Column) -> Column:

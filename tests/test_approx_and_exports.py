@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickweave.operators.ranking import nearest_quantiles
 from clickweave.plans import event_reports, export_reports, product_reports, session_reports
 from clickweave.plans.common import clean_shop_events
 from clickweave.operators.sessions import session_rows
@@ -85,12 +86,22 @@ def test_approx_product_visitors_within_bounds(spark, table_dir):
 
 
 def test_approx_top_products_bounds(spark, table_dir):
-    got = product_reports.approx_top_products(spark, table_dir, capacity=8).toPandas()
+    got = product_reports.approx_top_products(spark, table_dir).toPandas()
     exact = product_reports.product_dwell_time(spark, table_dir).toPandas()
     m = got.merge(exact, on=["category", "product"], how="left")
-    # An estimate never exceeds the true total, and misses it by at most the bound.
-    assert (m["approx_dwell_seconds"] <= m["dwell_seconds"]).all()
-    assert (m["dwell_seconds"] - m["approx_dwell_seconds"] <= m["max_error_seconds"]).all()
+    assert ((m["dwell_seconds"] - m["approx_dwell_seconds"]).abs() <= m["max_error_seconds"]).all()
+    # No product outside the report beats one inside by more than both can be off.
+    for category, rows in m.groupby("category", dropna=False):
+        same = exact["category"].isna() if category != category or category is None else exact["category"] == category
+        missing = exact[same & ~exact["product"].isin(rows["product"])]
+        assert missing.empty or missing["dwell_seconds"].max() <= rows["dwell_seconds"].min() + 60
+
+
+def test_nearest_quantiles_of_small_groups(spark):
+    rows = [("a", i) for i in range(40)] + [("b", 7)] + [(None, 1), (None, 2), (None, 2)]
+    df = spark.createDataFrame(rows, "key string, seconds long")
+    got = {r["key"]: (r["p25"], r["p90"]) for r in nearest_quantiles(df, "key", "seconds", {"p25": 0.25, "p90": 0.9}).collect()}
+    assert got == {"a": (10.0, 35.0), "b": (7.0, 7.0), None: (2.0, 2.0)}
 
 
 def test_export_by_day_round_trip_and_rerun(spark, data_root, tmp_path):

@@ -78,3 +78,8 @@ def test_band_edges(spark):
     df = spark.createDataFrame([(59,), (60,), (300,), (301,), (None,)], "x bigint")
     got = [r[0] for r in df.select(time_band("x")).collect()]
     assert got == ["< 1", "1 to 5", "1 to 5", "> 5", None]
+
+
+def test_time_followed_by_a_line_feed_is_rejected(spark):
+    df = spark.createDataFrame([("2026-03-01 12:00:00\n",), ("2026-03-01 12:00:00",)], "t string")
+    assert [r[0] is None for r in df.select(parse_event_time("t")).collect()] == [True, False]

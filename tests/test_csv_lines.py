@@ -8,6 +8,7 @@ from datetime import datetime
 import duckdb
 from pyspark.sql import functions as F
 
+from clickweave.sources.csv_lines import split_fields
 from clickweave.plans.export_reports import export_file_summary
 from clickweave.sources.csv_lines import load_export_lines, loaded_as_events, parse_export_lines
 from clickweave.sources.tables import read_events_csv
@@ -112,3 +113,12 @@ def test_csv_files_read_by_position(spark, tmp_path):
     p.write_text(HEADER + '\nbooks ,"A, B" ,u1 ,2026-03-01 12:00:00,view\n', encoding="utf-8")
     rows = read_events_csv(spark, str(p)).collect()
     assert len(rows) == 1 and rows[0]["product"] == "A, B" and rows[0]["category"] == "books "
+
+
+def test_unclosed_quotes_and_blanks_before_quotes(spark):
+    # Made-up lines: an inch mark, a quoted field after a blank, and empty fields at both ends.
+    lines = ['a,p,u,2026-03-01 12:00:00,5" nail', 'books, "A, B" ,u1,x,y', ",,,,", 'a,"b ""c"", d",e,f,g', ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(split_fields(F.col("line"))).collect()]
+    assert [len(f) for f in got] == [5, 5, 5, 5, 1]
+    assert got[0][4] == '5" nail' and got[1][1] == ' "A, B" ' and got[3][1] == '"b ""c"", d"'
