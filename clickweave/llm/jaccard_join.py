@@ -1,10 +1,10 @@
 """Exact Jaccard self-join of documents on word shingles, with signature trees.
 
 1. Every document becomes its set of distinct k-word shingles.
-2. Two sets at or above the threshold differ in few shingles. The hash space
-   is cut into more parts than that, so similar sets agree on a whole part;
-   sets that share no part are never compared. Sets joined by shared parts
-   form blocks.
+2. Two sets at or above the threshold share one of their rarest shingles: both
+   keep so few of them, in one order for all sets, that a pair without a
+   common one differs too much. Sets joined by such shingles form blocks; text
+   that many documents have in common joins none that have enough of their own.
 3. Within a block, a signature tree holds sets as bitmaps; its nodes hold the
    OR of the bitmaps below them and the range of set sizes. Walking the tree
    against itself drops node pairs whose largest possible overlap is too
@@ -17,7 +17,6 @@ known to hang together are not compared again, so many copies cost little.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import floor, log
 
 import numpy as np
 import pandas as pd
@@ -32,8 +31,6 @@ from clickweave.runtime import stage
 
 HASH_BITS = 54
 ROWS_PER_SLICE = 1 << (64 - HASH_BITS)
-LEVEL_STEP = 1.5
-SPARE_PARTS = 2
 CHUNK_SHINGLES = 1_000_000
 FAN_OUT = 16
 BITMAP_WORDS = 64
@@ -56,7 +53,7 @@ def near_duplicate_documents(
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     sets = stage(_sets(hashed, words), "shingle-sets")
-    links = _links(_members(hashed, sets, _blocks(texts, words, threshold)), words, threshold)
+    links = _links(_members(hashed, sets, _blocks(hashed, sets, words, threshold)), words, threshold)
     return _labelled(sets, links)
 
 
@@ -99,66 +96,62 @@ def _sets(hashed: DataFrame, words: int) -> DataFrame:
     return hashed.mapInArrow(measure, "doc_id long, text_hash long, n_shingles long, set_a long, set_b long")
 
 
-def _part_keys(
+def _first_classes(
     hashes: np.ndarray, borders: np.ndarray, threshold: tuple[int, int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the hash-space parts of every set, and the row of each key.
-
-    Sizes fall into levels growing by LEVEL_STEP. A pair is found on the level
-    of its smaller set, so a set also uses the level below if it can be the
-    larger one there. A level has SPARE_PARTS parts more than the shingles in
-    which a pair may differ; hence a pair agrees on a part that is not empty,
-    unless a set has more empty parts than that, and only then they count.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, their rows, spare): the classes of shingles that every set needs, in order, to find its partners.
+
+    A partner shares at least ``size * num / den`` shingles, hence one of the
+    first ``size - size * num / den + 1`` in any order that is the same for all
+    sets. Classes go by hash, and about 60 % of the first one is needed. The order goes by class first, so later classes stay out. spare is
+    how many shingles of its last class a set can do without, and 0 for those
+    of the classes before.
     """
     num, den = threshold
+    classes = max(1, 3 * den // (5 * max(1, den - num)))
     sizes = np.diff(borders)
-    level = np.array([floor(log(s, LEVEL_STEP) + 1e-9) if s else -1 for s in sizes], np.int64)
-    keys, rows = [], []
-    for down in (0, 1):
-        at = level - down
-        used = np.flatnonzero((sizes > 0) & (at >= 0) & ((down == 0) | (sizes * num <= den * LEVEL_STEP ** (at + 1.0) + 1e-6)))
-        if not len(used):
-            continue
-        largest = np.ceil(LEVEL_STEP ** (at[used] + 1.0)).astype(np.int64)
-        parts = largest * (den - num) // num + 1 + SPARE_PARTS
-        own = np.repeat(np.arange(len(used)), sizes[used])
-        index = np.arange(len(own)) - np.repeat(np.cumsum(sizes[used]) - sizes[used], sizes[used]) + borders[used][own]
-        h = hashes[index]
-        part = ((h >> np.uint64(HASH_BITS - 30)) * parts[own].astype(np.uint64)) >> np.uint64(30)
-        part_first = np.cumsum(parts) - parts
-        place = part_first[own] + part.astype(np.int64)
-        runs = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        total = _sums(mix(h, 3), np.append(runs, len(h)))
-        who, where = own[runs], place[runs]
-        empty = parts - np.bincount(who, minlength=len(used))
-        for d in np.flatnonzero(empty > SPARE_PARTS):
-            missing = np.setdiff1d(np.arange(part_first[d], part_first[d] + parts[d]), where[who == d])
-            total = np.append(total, np.zeros(len(missing), np.uint64))
-            who, where = np.append(who, np.full(len(missing), d)), np.append(where, missing)
-        slot = (at[used][who].astype(np.uint64) << np.uint64(40)) + (where - part_first[who]).astype(np.uint64)
-        keys.append(mix(total ^ mix(slot, 4), 5))
-        rows.append(used[who])
-    return (np.concatenate(keys), np.concatenate(rows)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-
-
-def _blocks(texts: DataFrame, words: int, threshold: tuple[int, int]) -> DataFrame:
-    """(set_a, block): sets that may have a partner, by the chain of parts they share."""
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    needed = sizes + (-num * sizes) // den + 1
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    kind = (hashes % np.uint64(classes)).astype(np.int64)
+    held = np.bincount(row * classes + kind, minlength=len(sizes) * classes).reshape(-1, classes).cumsum(axis=1)
+    last = np.minimum((held < needed[:, None]).sum(axis=1), classes - 1)
+    used = kind <= last[row]
+    spare = np.where(kind == last[row], (held[np.arange(len(sizes)), last] - needed)[row], 0)
+    return hashes[used], row[used], spare[used]
+
+
+def _blocks(hashed: DataFrame, sets: DataFrame, words: int, threshold: tuple[int, int]) -> DataFrame:
+    """(set_a, block): sets that may have a partner, by the chain of rare shingles they share."""
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, hashes, borders in _shingle_sets(batch["text"], words):
-                a, b = _fingerprints(hashes, borders)
-                _, once = np.unique(a, return_index=True)
-                key, row = _part_keys(hashes, borders, threshold)
-                fresh = np.isin(row, once)
+                a, _ = _fingerprints(hashes, borders)
+                shingle, row, spare = _first_classes(hashes, borders, threshold)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[fresh].view(np.int64)), pa.array(a[row[fresh]])], ["part", "set_a"]
+                    [pa.array(shingle.view(np.int64)), pa.array(a[row]), pa.array(spare)],
+                    ["shingle", "set_a", "spare"],
                 )
 
-    parts = texts.select("text").mapInArrow(keys, "part long, set_a long")
-    in_part = Window.partitionBy("part").orderBy("set_a")
-    first = F.first("set_a").over(in_part.rowsBetween(Window.unboundedPreceding, 0))
-    edges = parts.withColumn("leader", first).where("leader != set_a").select("leader", "set_a").distinct()
+    one = F.min(F.struct("doc_id", "text_hash")).alias("one")
+    wanted = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(one).select(
+        F.col("one.doc_id").alias("wanted_id"), F.col("one.text_hash").alias("wanted_hash")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash"))
+    texts = hashed.join(wanted, same, "left_semi").select("text")
+    shingles = stage(texts.mapInArrow(candidates, "shingle long, set_a long, spare long"), "shingles")
+    repeated = stage(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "repeated-shingles")
+    commonest_first = Window.partitionBy("set_a", "spare").orderBy(F.desc("n"), "shingle")
+    rare = stage(
+        shingles.join(repeated, "shingle")
+        .distinct()
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where("place > spare")
+        .select("shingle", "set_a"),
+        "rare-shingles",
+    )
+    leaders = rare.groupBy("shingle").agg(F.min("set_a").alias("leader"))
+    edges = rare.join(leaders, "shingle").where("leader != set_a").select("leader", "set_a").distinct()
     found = connected_components(edges)
     return found.select(F.col("node").alias("set_a"), F.col("component").alias("block")).unionByName(
         found.select(F.col("component").alias("set_a"), F.col("component").alias("block")).distinct()

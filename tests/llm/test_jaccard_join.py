@@ -53,6 +53,21 @@ def test_matches_all_pairs(documents, k, num, den):
     assert got == [*brute_force(rows, k, num, den), (900, 0, 900)]
 
 
+def test_texts_made_of_common_passages(documents):
+    """Most shingles are common to many texts here, so sets need their order by count to tell them apart."""
+    rng = random.Random(11)
+    passages = [" ".join(f"p{p}w{i}" for i in range(30)) for p in range(12)]
+    texts = []
+    for n in range(80):
+        own = " ".join(f"own{n}w{i}" for i in range(rng.choice([0, 3, 9, 20, 60])))
+        texts.append(" ".join([*rng.sample(passages, rng.choice([1, 3, 4])), own]))
+        if rng.random() < 0.5:
+            texts.append(texts[rng.randrange(len(texts))] + f" end{n} " * rng.choice([0, 1, 7]))
+    rows = list(enumerate(texts))
+    found = near_duplicate_documents(documents(rows), words=5, threshold=(80, 100))
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == brute_force(rows, 5, 80, 100)
+
+
 def test_repeated_rows_null_ids_and_no_rows(documents):
     text = " ".join(f"w{i}" for i in range(50))
     found = near_duplicate_documents(documents([(4, text), (4, text), (None, text), (None, None)]))
