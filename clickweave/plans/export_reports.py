@@ -170,20 +170,19 @@ def stitch_round(partials: DataFrame, max_gap_seconds: int = DEFAULT_MAX_GAP_SEC
 
 
 def stitch_sessions(
-    partials: DataFrame,
-    max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS,
-    max_rounds: int = 64,
+    partials: DataFrame, max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS
 ) -> tuple[DataFrame, int]:
     """Join partial sessions repeatedly until no pair can join.
 
-    Each round checkpoints its result into the shared checkpoint folder, so a
-    lost executor recomputes one round, not the whole chain. Returns the
-    final sessions and the number of rounds in which something joined.
+    Every round but the last leaves fewer sessions, so this ends. Each round
+    checkpoints its result into the shared checkpoint folder, so a lost
+    executor recomputes one round, not the whole chain. Returns the final
+    sessions and the number of rounds in which something joined.
     """
     checkpoint_root(partials.sparkSession)
     current = partials
     passes = 0
-    for _ in range(max_rounds):
+    while True:
         flagged = stitch_round(current, max_gap_seconds).checkpoint(eager=True)
         if flagged.where(F.col("joined") == 1).isEmpty():
             return current, passes
@@ -195,7 +194,6 @@ def stitch_sessions(
             F.max("hi_ts").alias("hi_ts"),
             F.sum("rows").alias("rows"),
         ).drop("_grp")
-    raise RuntimeError(f"sessions still joining after {max_rounds} rounds")
 
 
 def stitched_session_table(events: DataFrame, max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS) -> DataFrame:

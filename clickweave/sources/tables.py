@@ -48,33 +48,6 @@ def bind_event_columns(df: DataFrame, offset: int = 0) -> DataFrame:
     return df.select(*rest[:offset], *named, *rest[offset:])
 
 
-def spread_input(
-    df: DataFrame, min_partitions: int | None = None, by: list[str] | None = None
-) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster can run at once.
-
-    A table stored as one file with one row group is read by a single task,
-    and every per-row step (trimming, time parsing) then runs on one core.
-    Below ``min_partitions`` (default: the default parallelism) rows are
-    hash-partitioned by ``by`` (default: every column) together with the
-    row's position in its input split, so even many copies of one row are
-    spread. Both are fixed for a given input, so a retried task sends every
-    row where it went before; an explicit partition count is left as is by
-    adaptive execution. A scan that already has enough partitions, as any
-    large table does, is returned unchanged.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current >= target:
-        return df
-    cols = by or df.columns
-    key = F.xxhash64(*[F.col(f"`{c}`") for c in cols], F.monotonically_increasing_id())
-    return df.repartition(target, key)
-
-
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Read an event table stored as Parquet, binding the five columns by position."""
     return bind_event_columns(spark.read.parquet(path))

@@ -8,7 +8,6 @@ overwrite, so a failed run leaves the previous table readable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -23,17 +22,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_partitioned_by_date(
-    df: DataFrame, path: str, date_col: str = "event_date", spread: int = 8
-) -> None:
+def write_partitioned_by_date(df: DataFrame, path: str, date_col: str = "event_date") -> None:
     """Write one folder per date value, with a separate folder for null dates.
 
     Spark writes null partition values to ``<col>=__HIVE_DEFAULT_PARTITION__``
-    and reads them back as null. Rows are clustered by (date, spread bucket)
-    before writing: each task writes few files, and a date holding a large
-    share of the rows is still written by ``spread`` tasks, not one. The
-    spread bucket is a hash of the row, so a retried task writes the same rows.
+    and reads them back as null. Rows are clustered by date before writing, so
+    each task writes few files; adaptive execution splits a large date into
+    as many tasks as its size asks for and joins small ones.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
-    out = df.repartition(F.col(date_col), salt)
-    replace_table(out, path, partition_by=[date_col])
+    replace_table(df.hint("rebalance", date_col), path, partition_by=[date_col])

@@ -6,7 +6,7 @@ from clickweave.operators.sessions import enrich_with_sessions
 from clickweave.plans.event_reports import write_deduplicated
 from clickweave.plans.export_reports import register_export_load
 from clickweave.sources.csv_lines import load_export_lines, write_load
-from clickweave.sources.writers import replace_table
+from clickweave.sources.writers import replace_table, write_partitioned_by_date
 
 from conftest import events, raw_events
 
@@ -19,6 +19,20 @@ def test_replace_table_rerun_replaces(spark, tmp_path):
     assert spark.read.parquet(out).count() == 2
 
 
+def test_dates_are_folders_and_reruns_replace_only_theirs(spark, tmp_path):
+    path = str(tmp_path / "by_date")
+    rows = [("2026-03-01", n) for n in range(50)] + [("2026-03-02", 1), (None, 2)]
+    write_partitioned_by_date(spark.createDataFrame(rows, "event_date string, n int"), path)
+    assert sorted(p.name for p in (tmp_path / "by_date").glob("event_date=*")) == [
+        "event_date=2026-03-01",
+        "event_date=2026-03-02",
+        "event_date=__HIVE_DEFAULT_PARTITION__",
+    ]
+    write_partitioned_by_date(spark.createDataFrame([("2026-03-01", 7)], "event_date string, n int"), path)
+    left = spark.read.parquet(path).selectExpr("cast(event_date as string) d", "n").collect()
+    assert sorted((str(r.d), r.n) for r in left) == [("2026-03-01", 7), ("2026-03-02", 1), ("None", 2)]
+
+
 def test_deduplicated_table(spark, tmp_path):
     # Made-up rows: the second differs from the first only by end padding.
     raw = raw_events(spark, [("a", "p", "u", "t", "v"), ("a ", "p", "u  ", "t", "v "), ("a", None, "u", "t", "v")])
