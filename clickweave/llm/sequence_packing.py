@@ -23,15 +23,20 @@ from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from clickweave.llm.text_arrays import text_slices
 from clickweave.runtime import stage
 
 MOST_CACHED_WORDS = 1_000_000
+SHARED_CALL = 200
+SLICE_BYTES = 1 << 22
+_BLANKS = bytes.maketrans(b"\t\n\r", b"   ")
 
 PIECES = (
     "task int, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, units int, place long"
@@ -44,46 +49,79 @@ class WordTokens:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self._tokenizer = Tokenizer.from_file(path)
+        self._bar = self._tokenizer.encode("|", add_special_tokens=False).ids[0]
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[str, int] = {}
-        self._first = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.uint32)
-        self._stems: dict[str, list[int]] = {"": []}
+        self._words, self._stems = _Known(), _Known()
 
     def _learn(self, words: list[str]) -> None:
-        new = [w for w in set(words) if w not in self._number]
-        if not new:
-            return
-        # Punctuation after a letter is a token of its own, so "word," and "Word" need no new work after "word".
-        halves = []
-        for w in new:
-            stem = w.rstrip(string.punctuation)
-            if not stem or not stem[-1].isalpha() or "|>" in w:
-                halves.append((w, ""))
-            else:
-                halves.append((stem.lower() if stem.isascii() else stem, w[len(stem) :]))
-        stems = self._stems
-        unknown = list({h for pair in halves for h in pair if h not in stems})
-        found = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        stems.update(zip(unknown, [e.ids for e in found], strict=True))
-        ids = [stems[a] + stems[b] for a, b in halves]
-        self._number.update(zip(new, range(len(self._number), len(self._number) + len(new)), strict=True))
-        self._first = np.concatenate([self._first, self._first[-1] + np.cumsum([len(i) for i in ids])])
-        self._ids = np.concatenate([self._ids, np.array(list(chain.from_iterable(ids)), np.uint32)])
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        if len(self._number) > MOST_CACHED_WORDS:
+        new = [w for w in words if w not in self._words.number]
+        halves = [half for w in new for half in _halves(w)]
+        self._learn_stems([s for s in set(halves) if s not in self._stems.number])
+        ids, first = self._stems.ids_of(halves)
+        self._words.add(new, ids, np.diff(first[::2]))
+
+    def _learn_stems(self, new: list[str]) -> None:
+        # Words of letters share calls, with a bar after each; bars are tokens of their own, so they show the borders.
+        plain = [s for s in new if s.isalpha()]
+        rest = [s for s in new if not s.isalpha()]
+        lines = [" | ".join(plain[i : i + SHARED_CALL]) + " |" for i in range(0, len(plain), SHARED_CALL)]
+        found = self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        bars = np.flatnonzero(ids == self._bar)
+        self._stems.add(plain, np.delete(ids, bars), np.diff(bars, prepend=-1) - 1)
+        apart = [e.ids for e in self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, apart), np.int64, len(apart))
+        self._stems.add(rest, np.fromiter(chain.from_iterable(apart), np.uint32), sizes)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts that ``offsets`` cut out of the UTF-8 bytes ``data``, and each text's first one."""
+        if len(self._words.number) > MOST_CACHED_WORDS:
             self._forget()
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        self._learn([w for words in split for w in words])
-        for words in split:
-            n = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
-            first, sizes = self._first[n], self._first[n + 1] - self._first[n]
-            ends = np.cumsum(sizes)
-            yield self._ids[np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)]
+        spaced = pa.py_buffer(data.tobytes().translate(_BLANKS))
+        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), spaced)
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        ids, first = self._words.ids_of(distinct)
+        n = words.indices.to_numpy()
+        ids, first = _runs(ids, first[n], np.diff(first)[n])
+        return ids, first[split.offsets.to_numpy()]
+
+
+class _Known:
+    """Token ids of strings seen before, in one array."""
+
+    def __init__(self):
+        self.number: dict[str, int] = {}
+        self._first = np.zeros(1, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def add(self, strings: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.number.update(zip(strings, range(len(self.number), len(self.number) + len(strings)), strict=True))
+        self._first = np.concatenate([self._first, self._first[-1] + np.cumsum(sizes)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def ids_of(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``strings`` one after another, and the place of each, with the end."""
+        n = np.fromiter(map(self.number.__getitem__, strings), np.int64, len(strings))
+        return _runs(self._ids, self._first[n], self._first[n + 1] - self._first[n])
+
+
+def _halves(word: str) -> tuple[str, str]:
+    """A word and the punctuation after it, which is tokens of its own after a letter; so "Word," is known after "word"."""
+    stem = word.rstrip(string.punctuation)
+    if not stem or not stem[-1].isalpha() or "|>" in word:
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` at ``starts`` one after another, and the place of each, with the end."""
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.arange(first[-1]) + np.repeat(starts - first[:-1], sizes)], first
 
 
 @cache
@@ -109,12 +147,11 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, task, seen = _word_tokens(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for top in range(0, len(batch), 500):
-                part = batch.slice(top, 500)
+            for top, last, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 rows = []
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for doc, ids in zip(part["doc_id"].to_pylist(), tokens.encode(texts), strict=True):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                found, at = tokens.encode(data, offsets)
+                for i, doc in enumerate(batch["doc_id"][top:last].to_pylist()):
+                    ids = np.append(found[at[i] : at[i + 1]], np.uint32(end_id)).astype("<u4")
                     full, rest = divmod(len(ids), sequence)
                     start = 0
                     for length in [sequence] * full + [rest - rest % grid, rest % grid]:
