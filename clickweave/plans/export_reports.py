@@ -18,7 +18,7 @@ from clickweave.operators.sessions import (
     session_rows,
 )
 from clickweave.plans.common import DUCK_TIME, clean_shop_events, duck_clean, event_feed, event_lines
-from clickweave.runtime import checkpoint_root, fresh_path
+from clickweave.runtime import checkpoint_root, fresh_path, stage
 from clickweave.sources.csv_lines import (
     KIND_BLANK,
     KIND_HEADER,
@@ -28,28 +28,49 @@ from clickweave.sources.csv_lines import (
     load_export_lines,
     loaded_as_events,
     parse_export_lines,
+    write_load,
 )
 from clickweave.sources.writers import replace_table, write_partitioned_by_date
 
 # ---------------------------------------------------------------------------
 # CSV export lines
 
+LOADED_LINES_VIEW = "clickweave_loaded_lines"
+BAD_FILES_VIEW = "clickweave_files_with_bad_rows"
+
 
 def csv_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export lines parsed into the five fields with a status per data line."""
-    return load_export_lines(event_lines(spark, data_dir))
+    """Export lines parsed into the five fields; good rows and others are written apart and registered as one view."""
+    events, quarantine = _load(spark, data_dir)
+    return register_load(events.unionByName(quarantine), LOADED_LINES_VIEW)
+
 
+def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written tables of ``ok`` rows and of quarantined rows."""
+    folder = fresh_path(spark, "export-load")
+    write_load(load_export_lines(event_lines(spark, data_dir)), f"{folder}/events", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/events"), spark.read.parquet(f"{folder}/quarantine")
 
-def register_export_load(spark: SparkSession, lines: DataFrame, view_name: str) -> DataFrame:
-    """Parse export lines and register the result as ``view_name`` (replacing it)."""
-    loaded = load_export_lines(lines)
+
+def register_load(loaded: DataFrame, view_name: str) -> DataFrame:
+    """Register loaded rows as ``view_name``, replacing what had the name."""
     loaded.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+    return loaded.sparkSession.table(view_name)
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per export file: line counts by kind and status, first and last ok time."""
-    p = parse_export_lines(event_lines(spark, data_dir))
+    """Per export file: line counts by kind and status, first and last ok time.
+
+    Files with bad rows are listed in the view ``clickweave_files_with_bad_rows``.
+    """
+    summary = stage(summarise_files(event_lines(spark, data_dir)), "export-files")
+    files_with_bad_rows(summary).createOrReplaceTempView(BAD_FILES_VIEW)
+    return summary
+
+
+def summarise_files(lines: DataFrame) -> DataFrame:
+    """Line counts by kind and status and the range of valid times of each file."""
+    p = parse_export_lines(lines)
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -73,13 +94,14 @@ def files_with_bad_rows(summary: DataFrame) -> DataFrame:
 
 
 def csv_median_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median job end to end from export lines: parse, keep ok rows, sessionise, report."""
-    events = loaded_as_events(load_export_lines(event_lines(spark, data_dir)))
-    s = session_rows(events)
-    return s.groupBy("category").agg(
+    """Median job end to end from export lines: parse, quarantine bad rows, sessionise, write the report."""
+    events, _ = _load(spark, data_dir)
+    s = session_rows(loaded_as_events(events))
+    medians = s.groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("session_count"),
         exact_median("duration_seconds").alias("median_seconds"),
     )
+    return stage(medians, "csv-medians")
 
 
 # ---------------------------------------------------------------------------
@@ -284,7 +306,7 @@ EXPORT_ENRICHED_EVENTS_BY_DAY_SQL = _duck_enriched_by_day()
 # DuckDB statements of the CSV line reports. Commas inside quotes are protected
 # by splitting the line on quotes: a segment followed by an odd number of
 # quotes lies inside a quoted field (the same rule as the Spark split).
-_DUCK_LINES = """lines AS (
+DUCK_LINES = """lines AS (
   SELECT file_name, line_no, line,
          list_transform(
            string_split(
@@ -318,11 +340,11 @@ status AS (
   SELECT *, CASE WHEN kind <> 'data' THEN NULL WHEN NOT five THEN 'bad_fields'
                  WHEN event_ts IS NULL THEN 'bad_time' ELSE 'ok' END AS status FROM loaded)""".replace("@@TIME@@", DUCK_TIME.format(c="event_time"))
 
-CSV_EVENTS_LOAD_SQL = f"""WITH {_DUCK_LINES}
+CSV_EVENTS_LOAD_SQL = f"""WITH {DUCK_LINES}
 SELECT file_name, line_no, category, product, user_id, event_time, event_type, event_ts, status
 FROM status WHERE kind = 'data'"""
 
-EXPORT_FILE_SUMMARY_SQL = f"""WITH {_DUCK_LINES}
+EXPORT_FILE_SUMMARY_SQL = f"""WITH {DUCK_LINES}
 SELECT file_name, CAST(count(*) AS BIGINT) AS total_lines,
        CAST(count(*) FILTER (WHERE kind = 'header') AS BIGINT) AS header_lines,
        CAST(count(*) FILTER (WHERE kind = 'blank') AS BIGINT) AS blank_lines,
@@ -337,7 +359,7 @@ FROM status GROUP BY file_name"""
 def _duck_csv_median() -> str:
     from clickweave.plans.common import duck_sessions_cte
 
-    return f"""WITH {_DUCK_LINES},
+    return f"""WITH {DUCK_LINES},
 evs AS (SELECT category, product, user_id, event_type, event_ts AS ts, CAST(epoch(event_ts) AS BIGINT) AS sec
         FROM status WHERE status = 'ok'),
 {duck_sessions_cte()}

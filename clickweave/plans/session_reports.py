@@ -35,6 +35,7 @@ from clickweave.plans.common import (
     duck_sessions_cte,
     duck_ts_text,
 )
+from clickweave.runtime import stage
 
 ENRICHED_COLUMNS = [
     "category",
@@ -60,11 +61,16 @@ def gap_session_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enrich_events_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its session's first and last time and id."""
     return enrich_with_sessions(clean_shop_events(spark, data_dir)).select(*ENRICHED_COLUMNS)
 
 
+def enrich_events_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``enriched_events`` written as a table, for later jobs to read."""
+    return stage(enriched_events(spark, data_dir), "enriched-events")
+
+
 def enrich_events_category_session_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrichment whose session id hashes only category and bounds, not the user."""
     ev = clean_shop_events(spark, data_dir)

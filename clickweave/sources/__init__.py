@@ -1,5 +1,6 @@
 """Readers and writers for event tables, CSV exports and the event feed."""
 
+from clickweave.sources.csv_lines import read_events_csv, register_events_csv
 from clickweave.sources.tables import (
     EVENT_COLUMNS,
     FEED_COLUMNS,
@@ -8,8 +9,6 @@ from clickweave.sources.tables import (
     read_event_feed,
     read_event_lines,
     read_events,
-    read_events_csv,
-    register_events_csv,
 )
 from clickweave.sources.writers import (
     replace_table,

@@ -19,7 +19,7 @@ trimmed. Line kinds:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import clean_text, parse_event_time
@@ -43,12 +43,36 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
 
 
-def unquote_field(raw: Column) -> Column:
-    """Trimmed field text: blanks around quotes dropped, ``""`` inside made ``"``."""
+def field_text(raw: Column) -> Column:
+    """A field as stored: blanks around quotes dropped, ``""`` inside made ``"``, other text left alone."""
     t = F.trim(raw)
     quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
     inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"')
-    return F.trim(F.when(quoted, inner).otherwise(t))
+    return F.when(quoted, inner).otherwise(raw)
+
+
+def unquote_field(raw: Column) -> Column:
+    """``field_text`` without blanks at its ends."""
+    return F.trim(field_text(raw))
+
+
+def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The five text columns of CSV export files, by position, header line skipped.
+
+    Fields follow the same rules as export lines and keep their padding.
+    Missing and empty fields are null, fields after the fifth are left out.
+    """
+    # With a separator that no text holds, the reader skips headers and leaves lines whole.
+    lines = spark.read.schema("line string").csv(path, header=True, sep="\uffff", quote="", enforceSchema=True)
+    fields = lines.where(F.trim("line") != "").select(F.transform(split_fields(F.col("line")), field_text).alias("f"))
+    return fields.select(*[F.nullif(F.get("f", F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(EVENT_COLUMNS)])
+
+
+def register_events_csv(spark: SparkSession, path: str, view_name: str) -> DataFrame:
+    """Register CSV export files as a temporary view; registering again replaces it."""
+    df = read_events_csv(spark, path)
+    df.createOrReplaceTempView(view_name)
+    return df
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

@@ -73,27 +73,3 @@ def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col(f"`{cols[1]}`").cast("bigint").alias("line_no"),
         F.col(f"`{cols[2]}`").cast("string").alias("line"),
     )
-
-
-def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV export files with the fixed five-column schema.
-
-    The header line is skipped, fields are bound by position, quotes are
-    honoured and values are not trimmed here; cleaning happens later so the
-    raw text stays available.
-    """
-    return (
-        spark.read.schema(EVENT_SCHEMA)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
-def register_events_csv(spark: SparkSession, path: str, view_name: str) -> DataFrame:
-    """Register CSV export files as a temporary view; registering again replaces it."""
-    df = read_events_csv(spark, path)
-    df.createOrReplaceTempView(view_name)
-    return df

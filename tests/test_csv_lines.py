@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from clickweave.sources.csv_lines import split_fields
 from clickweave.plans.export_reports import export_file_summary
-from clickweave.sources.csv_lines import load_export_lines, loaded_as_events, parse_export_lines
-from clickweave.sources.tables import read_events_csv
+from clickweave.sources.csv_lines import load_export_lines, loaded_as_events, parse_export_lines, read_events_csv
 
 HEADER = "category      ,product      ,user_id   ,event_time         ,event_type"
 
@@ -110,9 +109,11 @@ def test_export_lines_match_standard_csv_reader(spark, data_root):
 
 def test_csv_files_read_by_position(spark, tmp_path):
     p = tmp_path / "export.csv"
-    p.write_text(HEADER + '\nbooks ,"A, B" ,u1 ,2026-03-01 12:00:00,view\n', encoding="utf-8")
-    rows = read_events_csv(spark, str(p)).collect()
-    assert len(rows) == 1 and rows[0]["product"] == "A, B" and rows[0]["category"] == "books "
+    p.write_text(HEADER + '\nbooks , "A, B" ,u1 ,2026-03-01 12:00:00,view\n\na,5" nail,,x\n', encoding="utf-8")
+    assert sorted(map(tuple, read_events_csv(spark, str(p)).collect())) == [
+        ("a", '5" nail', None, "x", None),
+        ("books ", "A, B", "u1 ", "2026-03-01 12:00:00", "view"),
+    ]
 
 
 def test_unclosed_quotes_and_blanks_before_quotes(spark):

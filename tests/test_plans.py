@@ -24,7 +24,7 @@ def nodes(text: str, name: str) -> list[str]:
 
 
 CORE = {
-    "enrich_events_by_session": session_reports.enrich_events_by_session,
+    "enrich_events_by_session": session_reports.enriched_events,
     "median_session_length_per_category": session_reports.median_session_length_per_category,
     "user_time_band_per_category": session_reports.user_time_band_per_category,
     "top_ten_products_per_category": product_reports.top_ten_products_per_category,

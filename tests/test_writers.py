@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators.sessions import enrich_with_sessions
 from clickweave.plans.event_reports import write_deduplicated
-from clickweave.plans.export_reports import register_export_load
+from clickweave.plans.export_reports import register_load
 from clickweave.sources.csv_lines import load_export_lines, write_load
 from clickweave.sources.writers import replace_table, write_partitioned_by_date
 
@@ -57,7 +57,7 @@ def test_load_writes_clean_and_quarantine_and_registers(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "clean")).count() == 1
     q = spark.read.parquet(str(tmp_path / "quarantine")).orderBy("line_no").collect()
     assert [(r["file_name"], r["line_no"], r["status"]) for r in q] == [("f.csv", 3, "bad_time"), ("f.csv", 4, "bad_fields")]
-    register_export_load(spark, lines.where(F.col("line_no") <= 2), "loaded_lines")
+    register_load(loaded.where(F.col("line_no") <= 2), "loaded_lines")
     assert spark.table("loaded_lines").count() == 1
-    register_export_load(spark, lines, "loaded_lines")
+    register_load(loaded, "loaded_lines")
     assert spark.table("loaded_lines").count() == 3
