@@ -305,7 +305,7 @@ EXPORT_ENRICHED_EVENTS_BY_DAY_SQL = _duck_enriched_by_day()
 
 # DuckDB statements of the CSV line reports. Commas inside quotes are protected
 # by splitting the line on quotes: a segment followed by an odd number of
-# quotes lies inside a quoted field (the same rule as the Spark split).
+# quotes lies inside a quoted field, which holds where quotes are balanced.
 DUCK_LINES = """lines AS (
   SELECT file_name, line_no, line,
          list_transform(
