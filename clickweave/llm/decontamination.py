@@ -34,11 +34,11 @@ class Tile(NamedTuple):
 
 
 class Items(NamedTuple):
-    """A benchmark block: item ids, word hashes, and by seed length the sorted seeds with their items."""
+    """A benchmark block: item ids, word hashes, and by seed length the sorted seeds with their items and places."""
 
     ids: list
     words: list[np.ndarray]
-    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def find_leaks(
@@ -112,13 +112,13 @@ def _items(rows: list, least_words: int) -> Items:
     for k in range(1, least_words + 1):
         owners = [i for i, w in enumerate(words) if min(len(w), least_words) == k]
         if owners:
-            grams = [np.unique(grams_of(words[i], k)) for i in owners]
-            owner = np.repeat(owners, [len(g) for g in grams])
-            grams = np.concatenate(grams)
+            counted = [np.unique(grams_of(words[i], k), return_counts=True) for i in owners]
+            owner = np.repeat(owners, [len(g) for g, _ in counted])
+            grams, places = map(np.concatenate, zip(*counted, strict=True))
             order = np.argsort(grams, kind="stable")
             marks = np.zeros(1 << FILTER_BITS, bool)
             marks[grams >> np.uint64(64 - FILTER_BITS)] = True
-            seeds[k] = grams[order], owner[order], marks
+            seeds[k] = grams[order], owner[order], places[order], marks
     return Items([r["item_id"] for r in rows], words, seeds)
 
 
@@ -128,7 +128,7 @@ def _leaks(
     """(row, item, share of the item's words that tiles cover, tiles) of each leak."""
     for first, _, data, offsets in text_slices(texts):
         words = words_of(data, offsets)
-        for k, (seeds, owners, marks) in items.seeds.items():
+        for k, (seeds, owners, places, marks) in items.seeds.items():
             grams = grams_of(words.hashes, k)
             at = np.flatnonzero(marks[grams >> np.uint64(64 - FILTER_BITS)])
             low, high = np.searchsorted(seeds, grams[at], "left"), np.searchsorted(seeds, grams[at], "right")
@@ -137,7 +137,7 @@ def _leaks(
             inside = at + k <= words.first[row + 1]
             pairs = np.repeat(row[inside], (high - low)[inside]), _ranges(low[inside], high[inside])
             tagged = np.unique(np.stack([pairs[0], owners[pairs[1]], pairs[1]]), axis=1)
-            for d, i, shared in zip(*_counted(tagged[:2]), strict=True):
+            for d, i, shared in zip(*_summed(tagged[:2], places[tagged[2]]), strict=True):
                 item = items.words[i]
                 if shared * k < coverage * len(item):
                     continue
@@ -153,11 +153,12 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
 
 
-def _counted(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _summed(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct columns of ``pairs``, sorted as they come, with the sums of their places."""
     if not pairs.size:
         return (np.zeros(0, int),) * 3
-    distinct, times = np.unique(pairs, axis=1, return_counts=True)
-    return distinct[0], distinct[1], times
+    new = np.flatnonzero(np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)))
+    return pairs[0, new], pairs[1, new], np.add.reduceat(places, new)
 
 
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, least: int) -> list[Tile]:

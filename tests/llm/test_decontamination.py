@@ -68,3 +68,11 @@ def test_leaks_and_clean_documents(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 7, 8]
     assert without_leaks(docs, benchmark.limit(0)).count() == len(rows)
     assert find_leaks(documents([]), benchmark).count() == 0
+
+
+def test_items_that_repeat_a_phrase(spark, documents):
+    phrase = "row of five same words "
+    docs = documents([(1, "before " + phrase * 10 + "after"), (2, "before " + phrase + "after")])
+    benchmark = spark.createDataFrame([(10, phrase * 10)], "item_id long, text string")
+    assert [(r.doc_id, r.coverage) for r in find_leaks(docs, benchmark).collect()] == [(1, 1.0)]
+    assert [r.doc_id for r in without_leaks(docs, benchmark).collect()] == [2]
