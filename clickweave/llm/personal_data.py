@@ -23,6 +23,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Words that hold a digit or an at sign.
 TOKEN = r"(?<![^\x20\t\r\n])(?=[^\x20\t\r\n0-9@]*+[0-9@])[^\x20\t\r\n]++"
+#: Signs around a token, such as a full stop or brackets.
+OUTER = r"^[^\p{L}\p{N}]++|(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++$"
 
 
 def _digits(value: Column) -> Column:
@@ -71,10 +73,11 @@ def find_personal_data(
     """doc_id with arrays ``base`` (fixed patterns) and ``learned`` (kind "context"), one row per row of ``docs``.
 
     A context scores the share of trust among its different tokens, if their
-    trust adds up to ``least_support``; a token that is no seed is trusted as
-    the best of its contexts. After ``rounds`` turns, tokens trusted at
-    ``least_score`` or more are learned. Null texts hold nothing; repeated
-    rows are rows of their own, and repeated tokens in one context count once.
+    trust adds up to ``least_support``. Whole fixed matches are trusted, other
+    tokens as the best of their contexts. After ``rounds`` turns, the tokens in
+    contexts that score ``least_score`` or more are learned there, and nowhere
+    else. Null texts hold nothing; repeated rows are rows of their own, and
+    repeated tokens in one context count once.
     """
     texts = docs.select("doc_id", "text").select(
         "doc_id",
@@ -83,44 +86,68 @@ def find_personal_data(
         matches(F.col("text"), TOKEN, "context", 4).alias("tokens"),
     )
     scanned = stage(texts, "personal-data")
-    token = F.explode("tokens").alias("token")
-    seeds = F.filter("base", lambda b: (b["start"] < F.col("token.end")) & (b["end"] > F.col("token.start")))
-    shape = F.regexp_replace(F.regexp_replace("token.value", "[0-9]", "9"), r"\p{L}+", "a")
     uses = (
         scanned.where(F.size("tokens") > 0)
-        .select("row", "base", token)
-        .select(
-            "row",
-            "token",
-            F.xxhash64("token.value").alias("instance"),
-            F.xxhash64("token.before", shape).alias("context"),
-            (F.size(seeds) > 0).cast("double").alias("seed"),
-        )
+        .select("row", F.explode(_places()).alias("place"))
+        .select("row", "place.*")
+        .withColumn("core", F.regexp_replace("value", OUTER, ""))
+        .select("row", "token", "seed", F.xxhash64("core").alias("instance"), _context().alias("context"))
     )
-    learned = uses.where("seed = 0").join(_trusted(uses, rounds, least_support, least_score), "instance")
+    learned = uses.where("seed = 0").join(_trusted(uses, rounds, least_support, least_score), "context")
     per_row = learned.groupBy("row").agg(F.collect_list("token").alias("learned"))
     return scanned.join(per_row, "row", "left").select(
         "doc_id", "base", in_order(F.coalesce("learned", F.array().cast(SPAN))).alias("learned")
     )
 
 
+def _places() -> Column:
+    """Fixed matches as a whole, with the word before their first token, and the tokens outside of them."""
+
+    def meet(one: Column, other: Column) -> Column:
+        return (one["start"] < other["end"]) & (one["end"] > other["start"])
+
+    def place(token: Column, value: Column, before: Column, seed: float) -> Column:
+        return F.struct(
+            token.cast(SPAN[6:-1]).alias("token"), value.alias("value"), before.alias("before"), F.lit(seed).alias("seed")
+        )
+
+    def first_before(match: Column) -> Column:
+        return F.get(F.filter("tokens", lambda t: meet(match, t)), F.lit(0))["before"]
+
+    others = F.filter("tokens", lambda t: ~F.exists("base", lambda b: meet(b, t)))
+    return F.concat(
+        F.transform("base", lambda b: place(F.lit(None), b["value"], first_before(b), 1.0)),
+        F.transform(others, lambda t: place(t, t["value"], t["before"], 0.0)),
+    )
+
+
+def _context() -> Column:
+    shape = F.regexp_replace(F.regexp_replace("core", "[0-9]", "9"), r"\p{L}+", "a")
+    return F.xxhash64("before", shape)
+
+
 def _trusted(uses: DataFrame, rounds: int, least_support: float, least_score: float) -> DataFrame:
-    """Tokens that no fixed pattern knows and that their contexts vouch for."""
+    """Contexts that vouch for the tokens in them."""
     links = stage(uses.groupBy("context", "instance").agg(F.max("seed").alias("seed")), "contexts")
     trust = links.groupBy("instance").agg(F.max("seed").alias("trust"))
-    for _ in range(rounds):
-        scores = (
-            links.join(trust, "instance")
-            .groupBy("context")
-            .agg(F.avg("trust").alias("score"), F.sum("trust").alias("support"))
-            .where(F.col("support") >= least_support)
-        )
+    scores = _scores(links, trust, least_support)
+    for _ in range(rounds - 1):
         trust = (
             links.join(scores, "context", "left")
             .groupBy("instance")
             .agg(F.greatest(F.max("seed"), F.coalesce(F.max("score"), F.lit(0.0))).alias("trust"))
         )
-    return trust.where(F.col("trust") >= least_score).select("instance")
+        scores = _scores(links, trust, least_support)
+    return scores.where(F.col("score") >= least_score).select("context")
+
+
+def _scores(links: DataFrame, trust: DataFrame, least_support: float) -> DataFrame:
+    return (
+        links.join(trust, "instance")
+        .groupBy("context")
+        .agg(F.avg("trust").alias("score"), F.sum("trust").alias("support"))
+        .where(F.col("support") >= least_support)
+    )
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

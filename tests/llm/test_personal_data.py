@@ -66,6 +66,18 @@ def test_contexts_lead_to_unseen_identifiers(documents):
     assert found[100].spans == ""
 
 
+def test_only_the_own_context_makes_a_token_personal(documents):
+    # Made-up phone and card numbers; their parts are ordinary numbers elsewhere.
+    cards = [f"{n}" for n in range(4111111111110000, 4111111111110400) if luhn(str(n))][:30]
+    rows = [(i, f"our badge {c} is") for i, c in enumerate(cards)]
+    rows += [(99, "our badge 4111111111110001 is"), (100, "some sum 4111111111110001 is")]
+    rows += [(101, "reach +44 20 7946 0958 or pay 4111 1111 1111 1111"), (102, "in 20 days 7946 steps and 1111 more")]
+    found = {r.doc_id: r for r in personal_data_report(documents(rows)).collect()}
+    assert found[99].n_learned == 1
+    assert found[100].spans == found[102].spans == ""
+    assert found[101].n_learned == 0
+
+
 def test_long_texts_take_linear_time(documents):
     rows = [(1, "a" * 3_000_000 + "@"), (2, "9" * 3_000_000), (3, "1.2." * 50_000)]
     assert {r.n_card for r in personal_data_report(documents(rows)).collect()} == {0}
