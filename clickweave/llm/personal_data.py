@@ -1,9 +1,9 @@
 """Personal data in documents, from fixed patterns and from contexts learned in the corpus.
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
-These are the seeds: a context (the word before and the token's shape) that
-mostly holds seeds is a pattern for such data, and other tokens in trusted
-contexts are identifiers that no fixed pattern knows. Patterns and tokens
+These are the seeds: a context (words before and after, or the word before and
+the token's shape) that mostly holds seeds is a pattern for such data, and other
+tokens in trusted contexts are identifiers that no fixed pattern knows. Patterns and tokens
 score each other in turns, over the whole corpus.
 """
 
@@ -23,6 +23,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Words that hold a digit or an at sign.
 TOKEN = r"(?<![^\x20\t\r\n])(?=[^\x20\t\r\n0-9@]*+[0-9@])[^\x20\t\r\n]++"
+#: Up to two words after a token.
+AFTER = r"(?=((?:[\x20\t\r\n]++[^\x20\t\r\n]{1,40}+){0,2}+))"
 #: Signs around a token, such as a full stop or brackets.
 OUTER = r"^[^\p{L}\p{N}]++|(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++$"
 
@@ -84,6 +86,7 @@ def find_personal_data(
         F.monotonically_increasing_id().alias("row"),
         fixed_spans(F.col("text")).alias("base"),
         matches(F.col("text"), TOKEN, "context", 4).alias("tokens"),
+        F.regexp_extract_all("text", F.lit(TOKEN + AFTER), F.lit(1)).alias("after"),
     )
     scanned = stage(texts, "personal-data")
     uses = (
@@ -91,39 +94,67 @@ def find_personal_data(
         .select("row", F.explode(_places()).alias("place"))
         .select("row", "place.*")
         .withColumn("core", F.regexp_replace("value", OUTER, ""))
-        .select("row", "token", "seed", F.xxhash64("core").alias("instance"), _context().alias("context"))
+        .select("row", "token", "seed", F.xxhash64("core").alias("instance"), F.explode(_contexts()).alias("context"))
     )
     learned = uses.where("seed = 0").join(_trusted(uses, rounds, least_support, least_score), "context")
-    per_row = learned.groupBy("row").agg(F.collect_list("token").alias("learned"))
+    per_row = learned.groupBy("row").agg(F.collect_set("token").alias("learned"))
     return scanned.join(per_row, "row", "left").select(
         "doc_id", "base", in_order(F.coalesce("learned", F.array().cast(SPAN))).alias("learned")
     )
 
 
 def _places() -> Column:
-    """Fixed matches as a whole, with the word before their first token, and the tokens outside of them."""
+    """Fixed matches as a whole and the tokens outside of them, with the words around them."""
 
     def meet(one: Column, other: Column) -> Column:
         return (one["start"] < other["end"]) & (one["end"] > other["start"])
 
-    def place(token: Column, value: Column, before: Column, seed: float) -> Column:
+    def place(token: Column, value: Column, before: Column, after: Column, seed: float) -> Column:
         return F.struct(
-            token.cast(SPAN[6:-1]).alias("token"), value.alias("value"), before.alias("before"), F.lit(seed).alias("seed")
+            token.cast(SPAN[6:-1]).alias("token"),
+            value.alias("value"),
+            before.alias("before"),
+            after.alias("after"),
+            F.lit(seed).alias("seed"),
         )
 
-    def first_before(match: Column) -> Column:
-        return F.get(F.filter("tokens", lambda t: meet(match, t)), F.lit(0))["before"]
+    def around(match: Column) -> Column:
+        inside = F.filter(tokens, lambda t: meet(match, t["token"]))
+        return F.struct(
+            F.get(inside, F.lit(0))["token"]["before"].alias("before"), F.element_at(inside, -1)["after"].alias("after")
+        )
 
-    others = F.filter("tokens", lambda t: ~F.exists("base", lambda b: meet(b, t)))
+    tokens = F.arrays_zip(F.col("tokens").alias("token"), F.col("after").alias("after"))
+    others = F.filter(tokens, lambda t: ~F.exists("base", lambda b: meet(b, t["token"])))
+    seeds = F.transform("base", lambda b: F.struct(b["value"].alias("value"), around(b).alias("words")))
     return F.concat(
-        F.transform("base", lambda b: place(F.lit(None), b["value"], first_before(b), 1.0)),
-        F.transform(others, lambda t: place(t, t["value"], t["before"], 0.0)),
+        F.transform(seeds, lambda s: place(F.lit(None), s["value"], s["words"]["before"], s["words"]["after"], 1.0)),
+        F.transform(others, lambda t: place(t["token"], t["token"]["value"], t["token"]["before"], t["after"], 0.0)),
     )
 
 
-def _context() -> Column:
+def _contexts() -> Column:
+    """The word before, that word with the one after, two words after, and the word before with the token's shape.
+
+    A single word after a token says too little by itself.
+    """
+
+    def pattern(name: str, *words: Column) -> Column:
+        known = F.forall(F.array(*words), lambda w: w.rlike(r"\p{L}") & ~w.rlike("[0-9@]"))
+        return F.when(known, F.xxhash64(F.lit(name), *words))
+
+    before = F.regexp_replace("before", OUTER, "")
+    after = F.split(F.lower(F.trim(F.regexp_replace("after", r"[\x20\t\r\n]+", " "))), " ")
+    next_word, second = (F.regexp_replace(F.coalesce(F.get(after, F.lit(i)), F.lit("")), OUTER, "") for i in (0, 1))
     shape = F.regexp_replace(F.regexp_replace("core", "[0-9]", "9"), r"\p{L}+", "a")
-    return F.xxhash64("before", shape)
+    return F.array_compact(
+        F.array(
+            pattern("before", before),
+            pattern("around", before, next_word),
+            pattern("after", next_word, second),
+            F.xxhash64(F.lit("shape"), "before", shape),
+        )
+    )
 
 
 def _trusted(uses: DataFrame, rounds: int, least_support: float, least_score: float) -> DataFrame:

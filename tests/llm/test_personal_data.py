@@ -78,6 +78,16 @@ def test_only_the_own_context_makes_a_token_personal(documents):
     assert found[101].n_learned == 0
 
 
+def test_identifiers_of_other_shapes(documents):
+    # Made-up phone numbers and identifiers; no fixed pattern knows those from 90 on.
+    rows = [(i, f"please call +1-415-555-01{i} today") for i in range(10, 40)]
+    rows += [(i, f"{'abcdefghij'[i % 10] * (i // 10)} +1-415-555-02{i} reaches my desk") for i in range(40, 70)]
+    rows += [(90, "please call 555-0199 today"), (91, "You call AB77/x. Now"), (92, "ring 12/345 reaches my desk")]
+    rows += [(93, "please wait 15 minutes"), (94, "room 12/345 is free")]
+    found = {r.doc_id: r.spans for r in personal_data_report(documents(rows)).collect() if r.doc_id >= 90}
+    assert found == {90: "context:12:20", 91: "context:9:16", 92: "context:5:11", 93: "", 94: ""}
+
+
 def test_long_texts_take_linear_time(documents):
     rows = [(1, "a" * 3_000_000 + "@"), (2, "9" * 3_000_000), (3, "1.2." * 50_000)]
     assert {r.n_card for r in personal_data_report(documents(rows)).collect()} == {0}
