@@ -1,9 +1,9 @@
 """Removal of every long byte string that occurs more than once in the corpus.
 
-The suffixes of all texts are sorted in buckets, as in blockwise suffix-array
-construction, and a suffix whose first ``width`` bytes equal its neighbour's
-is a repeat. Sorting every suffix of a corpus would move hundreds of times its
-size, so sampled places stand in for most of them:
+Windows of ``width`` bytes are hashed and grouped in buckets; windows with equal
+hashes are repeats. Only equality matters, so no suffixes are put in order. A row
+for every window would move many times the size of the corpus, so runs of
+windows stand in for most of them:
 
 1. Every window of ``width`` bytes has a leader, the smallest hash inside it.
    Leaders are the cover sample: equal windows have equal leaders. Runs of
@@ -12,8 +12,8 @@ size, so sampled places stand in for most of them:
    another are repeats throughout.
 3. The rest, around the edges of repeated passages, goes back to the texts:
    the bytes of these runs are brought to the bucket of their leader, and the
-   bucket's suffixes are sorted, one batch of a bucket at a time. Buckets
-   that exceed a batch leave their distinct suffixes to a last sort in Spark.
+   bucket's windows are grouped by hash, one batch of a bucket at a time. Buckets
+   that exceed a batch leave their distinct windows to a last grouping in Spark.
 """
 
 from __future__ import annotations
