@@ -15,6 +15,8 @@ from clickweave.llm.repeated_bytes import repeat_removal_report
 from clickweave.llm.secret_scan import secret_report
 from clickweave.llm.sequence_packing import default_tokenizer, pack_documents
 from clickweave.llm.shared_passages import shared_passages
+from clickweave.llm.token_counts import default_tokenizer as byte_tokenizer
+from clickweave.llm.token_counts import token_report
 from clickweave.llm.toxicity import toxicity_report
 from clickweave.llm.vector_join import near_duplicate_vectors
 
@@ -67,3 +69,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share passages of 50 words or more."""
     return shared_passages(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-level BPE tokens each document has, and whether they exceed a window of 1024."""
+    return token_report(_table(spark, folder, "documents"), byte_tokenizer())
