@@ -1,19 +1,13 @@
-"""Shared Spark session and helpers for the test suite."""
+"""Shared Spark session for the test suite."""
 
 from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import SparkSession
 
-from clickweave.operators.normalize import normalize_events
-from clickweave.sources.tables import EVENT_SCHEMA
-
-BASE = datetime(2026, 3, 1, 12, 0, 0)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,33 +33,3 @@ def data_root():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
-
-
-def t(seconds: float) -> str:
-    """Event time text for ``seconds`` after 2026-03-01 12:00:00."""
-    whole = int(seconds)
-    text = (BASE + timedelta(seconds=whole)).strftime("%Y-%m-%d %H:%M:%S")
-    frac = seconds - whole
-    if frac:
-        text += f"{frac:.3f}"[1:]
-    return text
-
-
-def raw_events(spark, rows):
-    """Raw event rows (category, product, user_id, event_time, event_type) as text."""
-    return spark.createDataFrame(rows, EVENT_SCHEMA)
-
-
-def events(spark, rows):
-    """Normalised events from (category, product, user_id, seconds-or-text[, type]) tuples."""
-    out = []
-    for r in rows:
-        cat, prod, user, when = r[:4]
-        kind = r[4] if len(r) > 4 else "view"
-        text = t(when) if isinstance(when, (int, float)) else when
-        out.append((cat, prod, user, text, kind))
-    return normalize_events(raw_events(spark, out))
-
-
-def seconds_of(ts) -> int:
-    return int((ts - BASE).total_seconds())

@@ -6,7 +6,7 @@ from clickweave.functions.cleaning import clean_text, parse_event_time
 from clickweave.functions.labels import time_band
 from clickweave.operators.normalize import normalize_events
 
-from conftest import raw_events
+from event_rows import raw_events
 
 
 def test_time_variants(spark):

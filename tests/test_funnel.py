@@ -7,7 +7,7 @@ import pytest
 
 from clickweave.plans.session_reports import FUNNEL_STAGES, event_type_funnel
 
-from conftest import events
+from event_rows import events
 
 VIEW, CART, ORDER = FUNNEL_STAGES
 

@@ -10,7 +10,7 @@ from clickweave.operators.sessions import enrich_with_sessions, number_sessions,
 from clickweave.plans.session_reports import _user_totals
 from clickweave.functions.labels import time_band
 
-from conftest import events, seconds_of
+from event_rows import events, seconds_of
 
 
 def sessions_of(df, **kw):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickweave.operators.visits import number_visits, product_dwell, visit_rows
 from clickweave.plans.product_reports import _top_products
 
-from conftest import events
+from event_rows import events
 
 
 def dwell(df, ties="rows"):

@@ -8,7 +8,7 @@ from clickweave.plans.export_reports import register_load
 from clickweave.sources.csv_lines import load_export_lines, write_load
 from clickweave.sources.writers import replace_table, write_partitioned_by_date
 
-from conftest import events, raw_events
+from event_rows import events, raw_events
 
 
 def test_replace_table_rerun_replaces(spark, tmp_path):
