@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.llm.decontamination import find_leaks
 from clickweave.llm.jaccard_join import near_duplicate_documents
+from clickweave.llm.lexical_search import best_documents
 from clickweave.llm.personal_data import personal_data_report
 from clickweave.llm.repeated_bytes import repeat_removal_report
 from clickweave.llm.secret_scan import secret_report
@@ -74,3 +75,8 @@ def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many byte-level BPE tokens each document has, and whether they exceed a window of 1024."""
     return token_report(_table(spark, folder, "documents"), byte_tokenizer())
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
