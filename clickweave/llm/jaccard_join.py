@@ -245,7 +245,11 @@ def one_of_each_group(docs: DataFrame, *, words: int = 5, threshold: tuple[int,
 
 
 def tree_links(sets: list[np.ndarray], threshold: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the links between ``sets`` (sorted distinct hashes), as two index arrays."""
+    """A spanning forest of the links between ``sets`` (sorted distinct hashes), as two index arrays.
+
+    Nodes are stretches of the sets in order of size. Two nodes whose sets all
+    hang together already are passed over, so n copies take about n comparisons.
+    """
     num, den = threshold
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order], np.int64)
@@ -267,10 +271,15 @@ def tree_links(sets: list[np.ndarray], threshold: tuple[int, int]) -> tuple[np.n
             )
         )
     group = np.arange(len(sets))
+    members = {i: [i] for i in range(len(sets))}
     links = []
     stack = [(len(levels) - 1, 0, 0)] if len(sets) > 1 else []
     while stack:
         level, p, q = stack.pop()
+        below = FAN_OUT**level
+        own = group[p * below : (p + 1) * below]
+        if p != q and (own == own[0]).all() and (group[q * below : (q + 1) * below] == own[0]).all():
+            continue
         bits, low, high, extra = levels[level - 1]
         i = np.arange(p * FAN_OUT, min((p + 1) * FAN_OUT, len(bits)))
         j = np.arange(q * FAN_OUT, min((q + 1) * FAN_OUT, len(bits)))
@@ -290,6 +299,8 @@ def tree_links(sets: list[np.ndarray], threshold: tuple[int, int]) -> tuple[np.n
             common = int(np.count_nonzero(both[1:] == both[:-1]))
             if common * den >= num * (len(s) + len(t) - common):
                 links.append((order[x], order[y]))
-                group[group == group[y]] = group[x]
+                small, large = sorted((int(group[x]), int(group[y])), key=lambda g: len(members[g]))
+                group[members[small]] = large
+                members[large] += members.pop(small)
     pairs = np.array(links, np.int64).reshape(-1, 2)
     return pairs[:, 0], pairs[:, 1]
