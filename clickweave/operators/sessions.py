@@ -85,18 +85,21 @@ def distinct_times(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     seconds_col: str = "event_seconds",
     time_col: str = "event_time",
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per (keys, bucket, second) with a valid time, and its row count.
 
+    ``extra`` names further aggregates over the events of a second.
     Rows without a valid time are dropped after the aggregate, on its output:
     a filter on the parsed time placed before it would be pushed down into
     the scan, where the time would be parsed a second time.
     """
+    more = [agg.alias(name) for name, agg in (extra or {}).items()]
     return (
-        events.select(*keys, F.col(seconds_col).alias("sec"), F.col(time_col).alias("ts"))
+        events.withColumns({"sec": F.col(seconds_col), "ts": F.col(time_col)})
         .withColumn("bucket", time_bucket("sec", bucket_seconds))
         .groupBy(*keys, "bucket", "sec")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("ts"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("ts"), *more)
         .where(F.col("ts").isNotNull())
     )
 
@@ -105,11 +108,14 @@ def local_intervals(
     times: DataFrame,
     keys: Sequence[str] = SESSION_KEYS,
     max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Split each (keys, bucket) on gaps: one row per local interval.
 
-    Columns: keys, bucket, local_no, lo, hi (seconds), lo_ts, hi_ts, rows.
+    Columns: keys, bucket, local_no, lo, hi (seconds), lo_ts, hi_ts, rows, and
+    one per ``extra`` aggregate over the interval's seconds.
     """
+    more = [agg.alias(name) for name, agg in (extra or {}).items()]
     w = Window.partitionBy(*keys, "bucket").orderBy("sec")
     flagged = times.withColumn(
         "gap_flag",
@@ -124,6 +130,7 @@ def local_intervals(
         F.min("ts").alias("lo_ts"),
         F.max("ts").alias("hi_ts"),
         F.sum("rows").alias("rows"),
+        *more,
     )
 
 
