@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import clean_text
 from clickweave.operators.audiences import most_alike
-from clickweave.operators.sessions import distinct_times, link_intervals, local_intervals, sessions_from_intervals
+from clickweave.operators.segments import segment_rows
+from clickweave.operators.sessions import (
+    distinct_times,
+    link_intervals,
+    local_intervals,
+    session_rows,
+    sessions_from_intervals,
+)
 from clickweave.plans.common import clean_shop_events, duck_clean, duck_events_cte, shop_events
 
 # ---------------------------------------------------------------------------
@@ -147,3 +154,34 @@ a AS (SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_since, coun
 n AS (SELECT cohort_date, count(DISTINCT user_id) AS cohort_users FROM f GROUP BY ALL)
 SELECT cohort_date, days_since, cohort_users, active_users, active_users / cohort_users AS retention
 FROM a JOIN n USING (cohort_date)"""
+
+
+# ---------------------------------------------------------------------------
+# Segments
+
+
+def visitor_profiles(events: DataFrame) -> DataFrame:
+    """Per known user with a session: sessions and their total length, distinct products and active days."""
+    known = events.where(F.col("user_id").isNotNull())
+    time_spent = (
+        session_rows(known)
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("session_count"), F.sum("duration_seconds").alias("total_seconds"))
+    )
+    breadth = (
+        known.where(F.col("event_time").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.size(F.collect_set("product")).cast("long").alias("product_count"),
+            F.size(F.collect_set(F.to_date("event_time"))).cast("long").alias("active_days"),
+        )
+    )
+    return time_spent.join(breadth, "user_id")
+
+
+def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known user in one of five segments, from casual to heavy."""
+    profiles = visitor_profiles(clean_shop_events(spark, data_dir))
+    return segment_rows(
+        profiles, ["session_count", "total_seconds", "product_count", "active_days"], rank_by="total_seconds"
+    )
