@@ -160,23 +160,23 @@ def number_visit_tuples(tuples: DataFrame, ties: str = "rows") -> DataFrame:
     )
 
 
-def visit_rows(
-    events: DataFrame,
-    ties: str = "rows",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+def visit_pieces(
+    events: DataFrame, ties: str = "rows", bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """One row per visit of normalised events.
+    """The parts of visits within each hour bucket of normalised events.
 
-    Columns: category, product, user_id, visit_no, visit_start, visit_end,
-    start_sec, end_sec, duration_seconds, event_count. Every visit is kept,
-    even when several share bounds. Visits are assembled from per-bucket
-    pieces, so the join with the bucket offsets and the final shuffle carry
-    one row per piece, not per event.
+    An hour's pieces depend on that hour's events alone, so they can be stored
+    and joined to those of other hours later (``visits_from_pieces``). Columns:
+    user_id, bucket, category, product, local_changes, lo, hi, lo_ts, hi_ts, rows.
     """
-    pieces = _pieces(_local_runs(visit_tuples(events, bucket_seconds), ties))
-    numbered = _with_offsets(pieces, _bucket_offsets(pieces))
+    return _pieces(_local_runs(visit_tuples(events, bucket_seconds), ties))
+
+
+def visits_from_pieces(pieces: DataFrame) -> DataFrame:
+    """One row per visit from all ``visit_pieces`` of the users in question."""
     return (
-        numbered.groupBy("category", "product", "user_id", "visit_no")
+        _with_offsets(pieces, _bucket_offsets(pieces))
+        .groupBy("category", "product", "user_id", "visit_no")
         .agg(
             F.min("lo_ts").alias("visit_start"),
             F.max("hi_ts").alias("visit_end"),
@@ -188,6 +188,22 @@ def visit_rows(
     )
 
 
+def visit_rows(
+    events: DataFrame,
+    ties: str = "rows",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """One row per visit of normalised events.
+
+    Columns: category, product, user_id, visit_no, visit_start, visit_end,
+    start_sec, end_sec, duration_seconds, event_count. Every visit is kept,
+    even when several share bounds. Visits are assembled from per-bucket
+    pieces, so the join with the bucket offsets and the final shuffle carry
+    one row per piece, not per event.
+    """
+    return visits_from_pieces(visit_pieces(events, ties, bucket_seconds))
+
+
 def visit_table(events: DataFrame, ties: str = "rows", bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Public visit table: one row per (category, product, user_id, visit_no)."""
     return visit_rows(events, ties, bucket_seconds).select(
