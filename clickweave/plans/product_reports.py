@@ -279,21 +279,30 @@ def approx_product_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.0
     )
 
 
-def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top products per category by visit time rounded to minutes.
-
-    Rounding the totals lets products with nearly equal times share a rank.
-    Every visit counts; ``max_error_seconds`` is how far a rounded total can
-    lie from the true one.
+def approx_top_products(spark: SparkSession, data_dir: str, items_tracked: int = 10_000) -> DataFrame:
+    """Ten products per category with the most visit time, from a summary of fixed size.
+
+    The site is sampled once a minute: a visit counts at each full minute it is
+    open, so on average one minute for each minute it lasts. A frequent-items
+    sketch per category counts these moments in one pass. It tracks up to
+    ``items_tracked`` products, however many there are, and is merged before
+    the shuffle. ``max_sketch_error_seconds`` is how far the sketch can be off;
+    it is exact while the products are fewer than three quarters of those
+    tracked. Sampling adds about 30 seconds times the root of a product's visits.
     """
-    v = _visits(spark, data_dir)
-    totals = v.groupBy("category", "product").agg(
-        (F.round(F.sum("duration_seconds") / 60) * 60).cast("bigint").alias("approx_dwell_seconds")
+    minutes = F.expr("end_sec div 60 - start_sec div 60")
+    moments = _visits(spark, data_dir).where(minutes > 0).select(
+        "category", "product", F.explode(F.sequence(F.lit(1).cast("long"), minutes)).alias("minute")
+    )
+    top = moments.groupBy("category").agg(
+        F.expr(f"approx_top_k(product, 10, {items_tracked})").alias("top"),
+        # The sketch's error is at most 3.5 / its map size of all it counted; the map is filled to three quarters.
+        F.ceil(60 * 3.5 * 0.75 / items_tracked * F.count(F.lit(1))).alias("max_sketch_error_seconds"),
     )
-    return top_dense_ranks(totals, ["category"], "approx_dwell_seconds", 10, "product_rank").select(
+    return top.select("category", "max_sketch_error_seconds", F.posexplode("top")).select(
         "category",
-        "product",
-        "approx_dwell_seconds",
-        F.lit(30).cast("bigint").alias("max_error_seconds"),
-        F.col("product_rank").cast("int"),
+        F.col("col.item").alias("product"),
+        (60 * F.col("col.count")).alias("approx_dwell_seconds"),
+        "max_sketch_error_seconds",
+        (F.col("pos") + 1).alias("product_rank"),
     )

@@ -22,6 +22,8 @@ from clickweave.operators.normalize import normalize_events
 from clickweave.operators.sessions import DEFAULT_MAX_GAP_SECONDS
 from clickweave.sources.tables import EVENT_COLUMNS
 
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def closed_sessions(
     feed: DataFrame,
@@ -64,7 +66,12 @@ def closed_sessions(
 
 
 def write_closed_sessions(sessions: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Append each closed session once to a Parquet table (exactly once via the checkpoint)."""
+    """Append each closed session once to a Parquet table (exactly once via the checkpoint).
+
+    Events are merged into sessions before the shuffle as well as after it, so
+    a heavy account sends a session per task, not its events, to the task that
+    keeps its state. The setting for this is read when the query starts.
+    """
     writer = (
         sessions.writeStream.outputMode("append")
         .format("parquet")
@@ -73,7 +80,13 @@ def write_closed_sessions(sessions: DataFrame, path: str, checkpoint: str, avail
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    q = writer.start()
+    settings = sessions.sparkSession.conf
+    before = settings.get(MERGE_BEFORE_SHUFFLE)
+    settings.set(MERGE_BEFORE_SHUFFLE, True)
+    try:
+        q = writer.start()
+    finally:
+        settings.set(MERGE_BEFORE_SHUFFLE, before)
     if available_now:
         q.awaitTermination()
     return q

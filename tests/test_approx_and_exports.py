@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,16 +86,27 @@ def test_approx_product_visitors_within_bounds(spark, table_dir):
     assert (m["visit_count"] == m["visit_count_x"]).all() and (m["dwell_seconds"] == m["dwell_seconds_x"]).all()
 
 
-def test_approx_top_products_bounds(spark, table_dir):
-    got = product_reports.approx_top_products(spark, table_dir).toPandas()
-    exact = product_reports.product_dwell_time(spark, table_dir).toPandas()
-    m = got.merge(exact, on=["category", "product"], how="left")
-    assert ((m["dwell_seconds"] - m["approx_dwell_seconds"]).abs() <= m["max_error_seconds"]).all()
-    # No product outside the report beats one inside by more than both can be off.
-    for category, rows in m.groupby("category", dropna=False):
-        same = exact["category"].isna() if category != category or category is None else exact["category"] == category
-        missing = exact[same & ~exact["product"].isin(rows["product"])]
-        assert missing.empty or missing["dwell_seconds"].max() <= rows["dwell_seconds"].min() + 60
+@pytest.mark.parametrize("tracked", [10_000, 40])
+def test_approx_top_products_bounds(spark, table_dir, tracked):
+    got = product_reports.approx_top_products(spark, table_dir, tracked).toPandas()
+    visits = product_reports.visit_table_report(spark, table_dir).toPandas()
+    minute = pd.Timedelta(minutes=1)
+    visits["sampled"] = 60 * (visits.visit_end.dt.floor("min") - visits.visit_start.dt.floor("min")) // minute
+    exact = visits.groupby(["category", "product"], dropna=False).agg(
+        sampled=("sampled", "sum"), dwell=("duration_seconds", "sum"), visits=("sampled", "size")
+    )
+    for category, rows in got.groupby("category", dropna=False):
+        same = exact[exact.index.get_level_values(0).isin([category])]
+        error = rows.max_sketch_error_seconds.iloc[0]
+        found = same.reset_index().merge(rows, on=["category", "product"])
+        # A small summary leaves out products that it cannot tell from rare ones.
+        assert len(found) == len(rows) <= 10
+        assert tracked < 10_000 or len(rows) == min(10, (same["sampled"] > 0).sum())
+        assert ((found["sampled"] - found.approx_dwell_seconds).abs() <= error).all()
+        assert ((found["sampled"] - found["dwell"]).abs() <= 60 * 4 * found.visits**0.5).all()
+        # No product left out beats one inside by more than both can be off.
+        left_out = same.reset_index()[lambda d: ~d["product"].isin(rows["product"])]
+        assert left_out.empty or left_out["sampled"].max() <= found["sampled"].min() + 2 * error
 
 
 def test_nearest_quantiles_of_small_groups(spark):
