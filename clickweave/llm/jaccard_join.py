@@ -31,6 +31,7 @@ from clickweave.runtime import stage
 
 HASH_BITS = 54
 ROWS_PER_SLICE = 1 << (64 - HASH_BITS)
+# Shingles and words of bitmaps that a chunk holds.
 CHUNK_SHINGLES = 1_000_000
 FAN_OUT = 16
 BITMAP_WORDS = 64
@@ -169,7 +170,7 @@ def _members(hashed: DataFrame, sets: DataFrame, blocks: DataFrame) -> tuple[Dat
         .select("block", "set_a", "set_b", "n_shingles", "one.*", F.monotonically_increasing_id().alias("member")),
         "block-members",
     )
-    chunks = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).alias("chunks"))
+    chunks = members.groupBy("block").agg(F.ceil(F.sum(F.col("n_shingles") + BITMAP_WORDS) / CHUNK_SHINGLES).alias("chunks"))
     wanted = members.join(chunks, "block").select(
         "block", "chunks", "member", F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")
     )
@@ -253,10 +254,11 @@ def tree_links(sets: list[np.ndarray], threshold: tuple[int, int]) -> tuple[np.n
     num, den = threshold
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order], np.int64)
-    maps = np.zeros((len(sets), BITMAP_WORDS * 64), bool)
-    for row, i in enumerate(order):
-        maps[row, (sets[i] % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
-    bits = np.packbits(maps, axis=1).view(np.uint64)
+    bits = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
+    places = np.concatenate([sets[i] for i in order]) if len(sets) else np.zeros(0, np.uint64)
+    places %= np.uint64(BITMAP_WORDS * 64)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    np.bitwise_or.at(bits, (row, places // np.uint64(64)), np.uint64(1) << (places % np.uint64(64)))
     spare = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
     levels = [(bits, sizes, sizes, spare)]
     while len(levels[-1][0]) > 1:
