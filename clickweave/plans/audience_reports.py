@@ -6,7 +6,7 @@ of a user.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import clean_text
@@ -16,11 +16,15 @@ from clickweave.operators.sessions import (
     distinct_times,
     link_intervals,
     local_intervals,
+    session_intervals,
     session_rows,
     sessions_from_intervals,
+    time_bucket,
 )
 from clickweave.plans.common import clean_shop_events, duck_clean, duck_events_cte, shop_events
 
+HOUR = 3600
+
 # ---------------------------------------------------------------------------
 # Customers also viewed
 
@@ -185,3 +189,72 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_rows(
         profiles, ["session_count", "total_seconds", "product_count", "active_days"], rank_by="total_seconds"
     )
+
+
+# ---------------------------------------------------------------------------
+# Visitors at the same time
+
+
+def concurrent_visitors(events: DataFrame) -> DataFrame:
+    """Per clock hour the most site sessions open in one second, the first such second, and all sessions touching it.
+
+    A session is cut at full hours, so each hour is counted by itself, from at
+    most one row for each of its seconds.
+    """
+    keys = ["user_id"]
+    sessions = sessions_from_intervals(session_intervals(events, keys), keys)
+    hour = F.explode(F.sequence(time_bucket("start_sec", HOUR), time_bucket("end_sec", HOUR))).alias("hour")
+    parts = sessions.select(hour, "start_sec", "end_sec").select(
+        "hour",
+        F.greatest("start_sec", F.col("hour") * HOUR).alias("opens"),
+        # A session that goes on into the next hour does not close in this one.
+        F.when(F.col("end_sec") + 1 < (F.col("hour") + 1) * HOUR, F.col("end_sec") + 1).alias("closes"),
+    )
+    changes = parts.select(
+        "hour",
+        F.inline(
+            F.array(
+                F.struct(F.col("opens").alias("second"), F.lit(1).alias("change"), F.lit(1).alias("opened")),
+                F.struct(F.col("closes").alias("second"), F.lit(-1).alias("change"), F.lit(0).alias("opened")),
+            )
+        ),
+    ).where(F.col("second").isNotNull())
+    by_second = changes.groupBy("hour", "second").agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
+    upto = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak = F.max(F.struct("open", (-F.col("second")).alias("earlier")))
+    hours = (
+        by_second.withColumn("open", F.sum("change").over(upto))
+        .groupBy("hour")
+        .agg(peak.alias("peak"), F.sum("opened").alias("session_count"))
+    )
+    return hours.select(
+        wall_clock(F.col("hour") * HOUR).alias("hour_start"),
+        F.col("peak.open").alias("peak_visitors"),
+        wall_clock(-F.col("peak.earlier")).alias("peak_time"),
+        "session_count",
+    )
+
+
+def wall_clock(seconds: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 as a time without zone."""
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def peak_concurrent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visitors at the same moment in every hour."""
+    return concurrent_visitors(clean_shop_events(spark, data_dir))
+
+
+PEAK_CONCURRENT_VISITORS_SQL = f"""WITH {duck_events_cte()},
+g AS (SELECT *, CASE WHEN sec - lag(sec) OVER (PARTITION BY user_id ORDER BY sec) > 299 THEN 1 ELSE 0 END AS f
+      FROM evs WHERE sec IS NOT NULL),
+n AS (SELECT *, sum(f) OVER (PARTITION BY user_id ORDER BY sec
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM g),
+o AS (SELECT min(sec) AS lo, max(sec) AS hi FROM n GROUP BY user_id, s),
+t AS (SELECT unnest(range(lo, hi + 1)) AS sec, lo, hi FROM o),
+c AS (SELECT sec, count(*) AS visitors FROM t GROUP BY sec),
+p AS (SELECT sec // 3600 AS h, max(visitors) AS peak_visitors, arg_min(sec, (-visitors, sec)) AS peak_sec FROM c GROUP BY h),
+k AS (SELECT h, count(*) AS session_count FROM (SELECT unnest(range(lo // 3600, hi // 3600 + 1)) AS h FROM o) GROUP BY h)
+SELECT CAST(make_timestamp(h * 3600000000) AS TIMESTAMP) AS hour_start, peak_visitors,
+       CAST(make_timestamp(peak_sec * 1000000) AS TIMESTAMP) AS peak_time, session_count
+FROM p JOIN k USING (h)"""

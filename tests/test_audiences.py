@@ -12,9 +12,9 @@ import pytest
 
 from clickweave.operators.audiences import most_alike
 from clickweave.operators.segments import log_scores, segment_rows
-from clickweave.plans.audience_reports import landings_and_exits, retention
+from clickweave.plans.audience_reports import concurrent_visitors, landings_and_exits, retention
 
-from event_rows import events
+from event_rows import events, seconds_of
 
 
 def alike(rows, top):
@@ -81,6 +81,20 @@ def test_landings_exits_and_bounces(spark):
     }
 
 
+def test_visitors_at_the_same_time(spark):
+    # 12:00:00 is second 0; the next hour starts at 3600.
+    rows = [
+        *[("A", "p", "u1", s) for s in range(3400, 3900, 100)],  # open from 3400 to 3800
+        ("B", "p", "u2", 3599),
+        ("B", "q", "u3", 3599),
+        ("B", "q", "u3", 3600),
+        ("C", "q", None, 3800),
+        ("C", "q", "u4", 9000),
+    ]
+    found = [(r.peak_visitors, seconds_of(r.hour_start), seconds_of(r.peak_time), r.session_count) for r in concurrent_visitors(events(spark, rows)).collect()]
+    assert sorted(found) == [(1, 7200, 9000, 1), (2, 3600, 3600, 3), (3, 0, 3599, 3)]
+
+
 def test_retention(spark):
     day = 86_400
     rows = [
