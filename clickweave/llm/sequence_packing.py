@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import string
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -111,9 +112,12 @@ class _Known:
 
 
 def _halves(word: str) -> tuple[str, str]:
-    """A word and the punctuation after it, which is tokens of its own after a letter; so "Word," is known after "word"."""
+    """A word and the punctuation after it, which is tokens of its own after a letter; so "Word," is known after "word".
+
+    Some letters end in a mark once they are normalised or lower-cased, and marks share tokens with punctuation.
+    """
     stem = word.rstrip(string.punctuation)
-    if not stem or not stem[-1].isalpha() or "|>" in word:
+    if not stem or not unicodedata.normalize("NFC", stem).lower()[-1].isalpha() or "|>" in word:
         return word, ""
     return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from clickweave.llm.sequence_packing import (
+    WordTokens,
     default_tokenizer,
     non_negative_least_squares,
     pack_documents,
@@ -18,6 +19,18 @@ from clickweave.llm.sequence_packing import (
 )
 
 
+def test_ids_of_every_letter_before_punctuation():
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0x3400 <= c <= 0xD7FF and c < 0x20000]
+    texts = [f"Ta{c}. {c}" for c in letters] + ["TAKİ. x", "\u095d, \u095d"]
+    raw = [t.encode() for t in texts]
+    offsets = np.cumsum([0, *map(len, raw)])
+    ids, first = WordTokens(default_tokenizer()).encode(np.frombuffer(b"".join(raw), np.uint8), offsets)
+    found = [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)]
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, f, e in zip(texts, found, expected, strict=True) if f != e] == []
+
+
 def test_round_trip(documents):
     rng = random.Random(1)
     texts = [None, "", " \n ", "Don't  stop\tNOW é́ ß İ\x1c\x85x <|endoftext|> 12345 日本語"]
