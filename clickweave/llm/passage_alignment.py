@@ -29,8 +29,14 @@ def similar_stretches(mine: np.ndarray, theirs: np.ndarray, width: int, threshol
     """
     enough = 2 * width * threshold / (1 + threshold)
     have = np.sort(theirs)
-    if not len(have) or (have[np.minimum(np.searchsorted(have, mine), len(have) - 1)] == mine).sum() < enough:
+    if not len(have):
         return []
+    shared = have[np.minimum(np.searchsorted(have, mine), len(have) - 1)] == mine
+    if shared.sum() < enough:
+        return []
+    whole = _copied(mine, theirs, shared)
+    if whole and whole.end - whole.start >= width:
+        return [whole]
     runs = common_runs(mine, theirs)
     found = []
     while runs[:, 2].sum() >= enough:
@@ -49,6 +55,17 @@ def similar_stretches(mine: np.ndarray, theirs: np.ndarray, width: int, threshol
     return found
 
 
+def _copied(mine: np.ndarray, theirs: np.ndarray, shared: np.ndarray) -> Stretch | None:
+    """The stretch that holds all ``shared`` shingles in one piece, if the other text has it just so: a plain copy."""
+    start, size = int(np.argmax(shared)), int(shared.sum())
+    if not shared[start : start + size].all():
+        return None
+    other = np.flatnonzero(theirs == mine[start])
+    if len(other) != 1 or not np.array_equal(theirs[other[0] : other[0] + size], mine[start : start + size]):
+        return None
+    return Stretch(start, start + size, int(other[0]), int(other[0]) + size)
+
+
 def common_runs(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """(start, other start, length) of equal runs, by start, at all shifts where a shingle first occurs in both."""
     _, at, other = np.intersect1d(mine, theirs, return_indices=True)
