@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickweave.plans.common import duck_band, duck_sessions_cte, duck_visits_cte, event_lines
 from clickweave.plans.export_reports import DUCK_LINES
 from clickweave.plans.sql_forms import run_sql
-from clickweave.runtime import fresh_path
+from clickweave.runtime import table_path
 from clickweave.sources.csv_lines import load_export_lines, write_load
 from clickweave.sources.writers import replace_table
 
@@ -83,7 +83,7 @@ def scorecard(reports: dict[str, DataFrame]) -> DataFrame:
 
 def csv_session_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports from all export files, written as tables, and their scorecard per category."""
-    return scorecard(write_reports(event_lines(spark, data_dir), fresh_path(spark, "csv-reports"), EVENTS_VIEW))
+    return scorecard(write_reports(event_lines(spark, data_dir), table_path(spark, "csv_reports"), EVENTS_VIEW))
 
 
 CSV_SESSION_REPORTS_SQL = f"""WITH {DUCK_LINES},

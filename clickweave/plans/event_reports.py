@@ -21,7 +21,7 @@ from clickweave.plans.common import (
     duck_events_cte,
     shop_events,
 )
-from clickweave.runtime import fresh_path
+from clickweave.runtime import table_path
 from clickweave.sources.tables import EVENT_COLUMNS
 from clickweave.sources.writers import replace_table
 
@@ -55,7 +55,7 @@ def write_deduplicated(raw: DataFrame, path: str) -> None:
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated event rows collapsed, with the number of copies, written as a table."""
-    path = fresh_path(spark, "deduplicated-events")
+    path = table_path(spark, "deduplicated_events")
     write_deduplicated(shop_events(spark, data_dir), path)
     return spark.read.parquet(path)
 

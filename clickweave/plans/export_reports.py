@@ -18,7 +18,7 @@ from clickweave.operators.sessions import (
     session_rows,
 )
 from clickweave.plans.common import DUCK_TIME, clean_shop_events, duck_clean, event_feed, event_lines
-from clickweave.runtime import checkpoint_root, fresh_path, stage
+from clickweave.runtime import checkpoint_root, fresh_path, stage, table_path
 from clickweave.sources.csv_lines import (
     KIND_BLANK,
     KIND_HEADER,
@@ -47,7 +47,7 @@ def csv_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The written tables of ``ok`` rows and of quarantined rows."""
-    folder = fresh_path(spark, "export-load")
+    folder = table_path(spark, "export_load")
     write_load(load_export_lines(event_lines(spark, data_dir)), f"{folder}/events", f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/events"), spark.read.parquet(f"{folder}/quarantine")
 
@@ -101,7 +101,9 @@ def csv_median_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("session_count"),
         exact_median("duration_seconds").alias("median_seconds"),
     )
-    return stage(medians, "csv-medians")
+    path = table_path(spark, "csv_median_session_length")
+    replace_table(medians, path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------------------

@@ -35,7 +35,8 @@ from clickweave.plans.common import (
     duck_sessions_cte,
     duck_ts_text,
 )
-from clickweave.runtime import stage
+from clickweave.runtime import table_path
+from clickweave.sources.writers import replace_table
 
 ENRICHED_COLUMNS = [
     "category",
@@ -68,7 +69,9 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_events_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """``enriched_events`` written as a table, for later jobs to read."""
-    return stage(enriched_events(spark, data_dir), "enriched-events")
+    path = table_path(spark, "enriched_events")
+    replace_table(enriched_events(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def enrich_events_category_session_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Where jobs put intermediate tables: the cluster's shared checkpoint folder."""
+"""Where jobs put tables: those that stay, and those that only serve the job."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import uuid
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+TABLES_FOLDER = "spark.clickweave.tables"
 _made: list[str] = []
 
 
@@ -34,6 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def table_path(spark: SparkSession, name: str) -> str:
+    """Where the table ``name`` that a job writes stays: a rerun replaces it, the end of the program does not remove it.
+
+    The folder is the one named by ``spark.clickweave.tables``, or ``clickweave``
+    in Spark's warehouse; both must be shared by all executors.
+    """
+    root = spark.conf.get(TABLES_FOLDER, None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clickweave"
+    return f"{root.rstrip('/')}/{name}"
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root for one run of ``name``.
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from clickweave import runtime
 from clickweave.operators.sessions import enrich_with_sessions
 from clickweave.plans.event_reports import write_deduplicated
-from clickweave.plans.export_reports import register_load
+from clickweave.plans.export_reports import csv_median_session_length, register_load
+from clickweave.plans.session_reports import enrich_events_by_session
 from clickweave.sources.csv_lines import load_export_lines, write_load
 from clickweave.sources.writers import replace_table, write_partitioned_by_date
 
@@ -61,3 +63,17 @@ def test_load_writes_clean_and_quarantine_and_registers(spark, tmp_path):
     assert spark.table("loaded_lines").count() == 1
     register_load(loaded, "loaded_lines")
     assert spark.table("loaded_lines").count() == 3
+
+
+def test_written_tables_stay_where_they_are_asked_for(spark, data_root, tmp_path):
+    spark.conf.set("spark.clickweave.tables", str(tmp_path / "tables"))
+    try:
+        for _ in range(2):
+            rows = enrich_events_by_session(spark, f"{data_root}/sf0.001").count()
+            medians = csv_median_session_length(spark, f"{data_root}/sf0.001").count()
+    finally:
+        spark.conf.unset("spark.clickweave.tables")
+    assert not [p for p in runtime._made if str(tmp_path) in p]
+    assert spark.read.parquet(str(tmp_path / "tables" / "enriched_events")).count() == rows > 0
+    assert spark.read.parquet(str(tmp_path / "tables" / "csv_median_session_length")).count() == medians > 0
+    assert spark.read.parquet(str(tmp_path / "tables" / "export_load" / "quarantine")).count() > 0
