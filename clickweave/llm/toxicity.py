@@ -102,6 +102,7 @@ def train_toxicity(
 
     ``labels`` has doc_id and toxic; labels that are null or have no doc_id
     are left out, and a document labelled twice is toxic if one label says so.
+    Of several texts with one labelled doc_id, the first in order is used.
     If more are given, those with the smallest hashes of doc_id are taken.
     The ``most_features`` buckets that tell the classes apart best are used.
     ``evenness`` weighs the squared change in logit when group names swap.
@@ -117,6 +118,8 @@ def train_toxicity(
     sample = stage(
         docs.select("doc_id", "text")
         .join(F.broadcast(known), F.col("doc_id") == F.col("labelled"))
+        .groupBy("labelled")
+        .agg(F.min(F.coalesce("text", F.lit(""))).alias("text"), F.max("toxic").alias("toxic"))
         .select("text", "toxic"),
         "labelled-texts",
     )
@@ -206,15 +209,15 @@ def _fit(sample: DataFrame, chosen: np.ndarray, evenness: float) -> Model:
     return Model(weights, b)
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with struct column ``toxicity``: score (0 to 1) and predicted (1 from 0.5 on).
+def score_toxicity(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
+    """``docs`` with one more struct column: score (0 to 1) and predicted (1 from 0.5 on).
 
     Only the text counts. Null and empty texts have no features and get the
     score of such a text.
     """
     used = model.weights != 0
     schema = docs.select(
-        "*", F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).alias("toxicity")
+        "*", F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).alias(column)
     ).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +229,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
                     [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["score", "predicted"]
                 )
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([*part.columns, told], [*part.schema.names, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*part.columns, told], [*part.schema.names, column])
 
     return docs.mapInArrow(score, schema)
 
@@ -241,5 +244,8 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a model of all labels predicts to be clean."""
-    scored = score_toxicity(docs, train_toxicity(docs, labels))
-    return scored.where("toxicity.predicted = 0").drop("toxicity")
+    column = "toxicity"
+    while column in map(str.lower, docs.columns):
+        column += "_"
+    scored = score_toxicity(docs, train_toxicity(docs, labels), column)
+    return scored.where(F.col(column)["predicted"] == 0).drop(column)

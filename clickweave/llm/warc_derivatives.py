@@ -60,8 +60,14 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line for each block of text."""
-    page = BREAKS.sub("\n", HIDDEN.sub(" ", page.replace("\n", " ").replace("\r", " ")))
-    return LINES.sub("\n", BLANKS.sub(" ", html.unescape(TAGS.sub("", page)))).strip()
+    page = _replaced(BREAKS, "\n", HIDDEN.sub(" ", page.replace("\n", " ").replace("\r", " ")))
+    return LINES.sub("\n", BLANKS.sub(" ", html.unescape(_replaced(TAGS, "", page)))).strip()
+
+
+def _replaced(tags: re.Pattern, new: str, page: str) -> str:
+    """``page`` with other text for its tags. None ends after the last ">", where each open one would be read to the end."""
+    end = page.rfind(">") + 1
+    return tags.sub(new, page[:end]) + page[end:]
 
 
 def digest(data: bytes) -> str:

@@ -60,3 +60,14 @@ def test_one_kind_of_label_and_no_rows(spark):
     docs, labels, _ = corpus(spark, 20)
     assert {r.predicted for r in toxicity_report(docs, labels.where("toxic = 0")).collect()} == {0}
     assert toxicity_report(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_own_column_of_that_name_and_repeated_ids(spark):
+    docs, labels, _ = corpus(spark)
+    named = docs.withColumns({"toxicity": docs.doc_id, "Toxicity_": docs.doc_id})
+    kept = without_toxic(named, labels)
+    assert kept.columns == named.columns
+    assert kept.where("toxicity <=> doc_id").count() == kept.count() > 350
+    # One labelled document repeated many times over is one example.
+    many = docs.unionByName(docs.where("doc_id = 1").crossJoin(spark.range(3000)).drop("id"))
+    assert np.array_equal(train_toxicity(many, labels).weights, train_toxicity(docs, labels).weights)

@@ -45,3 +45,8 @@ def test_plain_text_of_odd_pages():
     assert plain_text("a < b <!-- x <p> --> c<script>var t='</p>'</script> d<br>&lt;i&gt;") == "a < b c d\n<i>"
     assert plain_text("<p>open <script>never closed") == "open"
     assert plain_text("") == ""
+
+
+def test_long_pages_of_unclosed_tags_take_one_pass():
+    # Read to the end for each tag, this page would take hours.
+    assert plain_text("<b>x</b>" + "<p <b " * 500_000).startswith("x<p <b <p")
