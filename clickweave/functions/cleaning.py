@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # Accepted shape of an event time once blanks around colons are removed:
 # date, one blank, time, optional fraction of a second.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
-# The same shape without fraction, with every digit written as 0.
-PLAIN_TIME_SHAPE = "0000-00-00 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,16 +45,12 @@ def parse_event_time(c: Column | str) -> Column:
     ``0000-00-00``. A fraction is cut off, never rounded.
     """
     trimmed = F.trim(_col(c))
-    # Most times are already exactly ``yyyy-MM-dd HH:mm:ss``: mapping digits to
-    # 0 and comparing the shape avoids running the regular expressions on them.
-    plain = F.translate(trimmed, "123456789", "000000000") == F.lit(PLAIN_TIME_SHAPE)
     repaired = repair_time_text(c)
-    return F.when(plain, trimmed.try_cast("timestamp_ntz")).otherwise(
-        F.when(
-            repaired.rlike(EVENT_TIME_PATTERN),
-            F.substring(repaired, 1, 19).try_cast("timestamp_ntz"),
-        )
+    # Most times need no repair; testing them as they are saves the replacement.
+    whole = F.when(trimmed.rlike(EVENT_TIME_PATTERN), F.substring(trimmed, 1, 19)).when(
+        repaired.rlike(EVENT_TIME_PATTERN), F.substring(repaired, 1, 19)
     )
+    return whole.try_cast("timestamp_ntz")
 
 
 def event_seconds(ts: Column | str) -> Column:
