@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,8 @@ import numpy as np
 #: What a place between two runs costs when runs are chained. It is small, so that
 #: a run is only left out if the stretch is more alike without it.
 GAP = 0.05
+#: Runs that are compared with all others at once.
+BLOCK = 256
 
 
 class Stretch(NamedTuple):
@@ -51,7 +55,7 @@ def similar_stretches(mine: np.ndarray, theirs: np.ndarray, width: int, threshol
                 break
         runs = np.delete(runs, chain, axis=0)
         if found:
-            runs = runs[[not any(_inside(r, s) for s in found) for r in runs.tolist()]]
+            runs = runs[[not _inside(r, found[-1]) for r in runs.tolist()]]
     return found
 
 
@@ -87,15 +91,35 @@ def _chain(runs: np.ndarray) -> np.ndarray:
     starts, sizes = runs[:, :2], runs[:, 2]
     ends = starts + sizes[:, None]
     score, before = sizes.astype(float), np.full(len(runs), -1)
-    for j in range(1, len(runs)):
-        gaps = starts[j] - ends[:j]
-        overlap = np.maximum(-gaps.min(axis=1), 0)
-        gain = score[:j] - overlap - GAP * np.maximum(gaps, 0).sum(axis=1)
-        gain[(overlap >= sizes[j]) | (starts[:j] >= starts[j]).any(axis=1)] = 0
-        best = int(np.argmax(gain))
-        if gain[best] > 0:
-            score[j] += gain[best]
-            before[j] = best
+    if (starts[:, 0] - starts[:, 1] == starts[0, 0] - starts[0, 1]).all():
+        # Nothing was added or left out, only changed: the cost of going on grows with the distance alone.
+        score, before = score.tolist(), before.tolist()
+        reach, last = -np.inf, -1
+        for j, (start, size) in enumerate(zip(starts[:, 0].tolist(), sizes.tolist(), strict=True)):
+            if reach - 2 * GAP * start > 0:
+                score[j] += reach - 2 * GAP * start
+                before[j] = last
+            if score[j] + 2 * GAP * (start + size) > reach:
+                reach, last = score[j] + 2 * GAP * (start + size), j
+        return _followed(score, before)
+    for top in range(0, len(runs), BLOCK):
+        # What it costs to go on from each run to each of the block.
+        block = slice(top, top + BLOCK)
+        gaps = starts[block, None] - ends[None, : top + BLOCK]
+        overlap = np.maximum(-gaps.min(axis=2), 0)
+        cost = overlap + GAP * np.maximum(gaps, 0).sum(axis=2)
+        cost[(overlap >= sizes[block, None]) | (starts[None, : top + BLOCK] >= starts[block, None]).any(axis=2)] = np.inf
+        for j in range(max(top, 1), min(top + BLOCK, len(runs))):
+            gain = score[:j] - cost[j - top, :j]
+            best = gain.argmax()
+            if gain[best] > 0:
+                score[j] += gain[best]
+                before[j] = best
+    return _followed(score, before)
+
+
+def _followed(score: Sequence[float], before: Sequence[int]) -> np.ndarray:
+    """The way to the best score, from its first run."""
     chain = [int(np.argmax(score))]
     while before[chain[-1]] >= 0:
         chain.append(int(before[chain[-1]]))
@@ -103,24 +127,45 @@ def _chain(runs: np.ndarray) -> np.ndarray:
 
 
 def _without_overlaps(runs: np.ndarray) -> np.ndarray:
-    runs = runs.copy()
-    for one, after in zip(runs[:-1], runs[1:], strict=True):
-        over = max(0, *(one[:2] + one[2] - after[:2]).tolist())
-        after += np.array([over, over, -over])
-    return runs
+    parts = runs.tolist()
+    for one, after in pairwise(parts):
+        over = max(0, one[0] + one[2] - after[0], one[1] + one[2] - after[1])
+        after[:] = after[0] + over, after[1] + over, after[2] - over
+    return np.array(parts)
 
 
 def _by_length(runs: np.ndarray, width: int, threshold: float) -> Iterator[tuple[int, int]]:
     """(first, last run) of the stretches that are similar place by place, longest first."""
     equal = np.concatenate([[0], np.cumsum(runs[:, 2])])
     ends = runs[:, :2] + runs[:, 2:]
-    fitting = []
-    for i in range(len(runs)):
-        sizes = ends[i:] - runs[i, :2]
-        same = equal[i + 1 :] - equal[i]
-        fits = np.flatnonzero(same >= threshold * (np.maximum(sizes, width).sum(axis=1) - same))
-        fitting += [(-int(sizes[j, 0]), i, i + int(j)) for j in fits]
-    return ((i, j) for _, i, j in sorted(fitting))
+
+    def fitting(first: np.ndarray) -> np.ndarray:
+        sizes = ends[None] - runs[first, None, :2]
+        same = equal[None, 1:] - equal[first, None]
+        fits = same >= threshold * (np.maximum(sizes, width).sum(axis=2) - same)
+        return fits & (np.arange(len(runs)) >= first[:, None])
+
+    def entry(i: int, last: int) -> tuple[int, int, int]:
+        return int(runs[i, 0] - ends[last, 0]), i, last
+
+    whole = fitting(np.zeros(1, np.int64))[0, -1]
+    if whole:
+        yield 0, len(runs) - 1
+    # Each run offers the longest stretch that begins with it; the next shorter one is worked out when it is needed.
+    offers = []
+    for top in range(0, len(runs), BLOCK):
+        first = np.arange(top, min(top + BLOCK, len(runs)))
+        fits = fitting(first)
+        last = len(runs) - 1 - fits[:, ::-1].argmax(axis=1)
+        offers += [entry(i, j) for i, j in zip(first[fits.any(axis=1)].tolist(), last[fits.any(axis=1)].tolist(), strict=True)]
+    heapify(offers)
+    while offers:
+        _, i, j = heappop(offers)
+        if not whole or (i, j) != (0, len(runs) - 1):
+            yield i, j
+        shorter = np.flatnonzero(fitting(np.array([i]))[0, :j])
+        if len(shorter):
+            heappush(offers, entry(i, int(shorter[-1])))
 
 
 def _similarity(mine: np.ndarray, theirs: np.ndarray, s: Stretch, width: int) -> float:
