@@ -11,11 +11,10 @@ from tokenizers import Tokenizer
 from clickweave.llm.token_counts import PreTokens, count_tokens, default_tokenizer, token_report
 
 # Made up for the test: signs, blanks and letters that pre-tokens meet at.
-PARTS = [
-    "the", "The", "don't", "'s", "'re", "''s", "'ll", "'", "I'D", " ", "  ", "\n", "\t", "\r\n", " \n ", "\xa0", "　",
-    "42", "½", "٣", "日本語", "é", "é", "ñandú", "!", "...", "\U0001f600", "​", "\x85", "\x1c", "\x00", "-",
-    "<|endoftext|>", "<|endof", "text|>", "ſ", "ǅ", "ª", "ⅷ", "_",
-]
+WORDS = ["the", "The", "don't", "'s", "'re", "''s", "'ll", "'", "I'D", "日本語", "e\u0301", "é", "ñandú", "ſ", "ǅ", "ª", "_"]
+BLANKS = [" ", "  ", "\n", "\t", "\r\n", " \n ", "\xa0", "\u3000", "\u200b", "\x85", "\x1c", "\x00"]
+SIGNS = ["42", "½", "٣", "ⅷ", "!", "...", "-", "\U0001f600", "<|endoftext|>", "<|endof", "text|>"]
+PARTS = WORDS + BLANKS + SIGNS
 
 
 @pytest.fixture(scope="module")
