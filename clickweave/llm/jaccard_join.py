@@ -1,10 +1,11 @@
 """Exact Jaccard self-join of documents on word shingles, with signature trees.
 
 1. Every document becomes its set of distinct k-word shingles.
-2. Two sets at or above the threshold share one of their rarest shingles: both
-   keep so few of them, in one order for all sets, that a pair without a
-   common one differs too much. Sets joined by such shingles form blocks; text
-   that many documents have in common joins none that have enough of their own.
+2. Sets are cut into more parts, by hash, than sets at or above the threshold
+   can differ in, so such a pair has a whole part in common, and one among its
+   rarest. Sets joined by such parts form blocks. Single shingles that texts
+   share by chance, as they do ever more in a growing corpus, join none, nor does
+   text that many documents have in common if they have enough of their own.
 3. Within a block, a signature tree holds sets as bitmaps; its nodes hold the
    OR of the bitmaps below them and the range of set sizes. Walking the tree
    against itself drops node pairs whose largest possible overlap is too
@@ -35,6 +36,8 @@ ROWS_PER_SLICE = 1 << (64 - HASH_BITS)
 CHUNK_SHINGLES = 1_000_000
 FAN_OUT = 16
 BITMAP_WORDS = 64
+# Borders of ranges of set sizes, each half as large again as the one before.
+SIZE_RANGES = np.unique((1.5 ** np.arange(80)).astype(np.int64))
 
 
 def near_duplicate_documents(
@@ -97,41 +100,59 @@ def _sets(hashed: DataFrame, words: int) -> DataFrame:
     return hashed.mapInArrow(measure, "doc_id long, text_hash long, n_shingles long, set_a long, set_b long")
 
 
-def _first_classes(
+def _parts(
     hashes: np.ndarray, borders: np.ndarray, threshold: tuple[int, int]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, their rows, spare): the classes of shingles that every set needs, in order, to find its partners.
-
-    A partner shares at least ``size * num / den`` shingles, hence one of the
-    first ``size - size * num / den + 1`` in any order that is the same for all
-    sets. Classes go by hash, and about 60 % of the first one is needed. The order goes by class first, so later classes stay out. spare is
-    how many shingles of its last class a set can do without, and 0 for those
-    of the classes before.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(part, its row, kind, spare): hashes of parts, of which two sets at the threshold share one of each's rarest.
+
+    Sets of which the smaller has n shingles differ in at most ``n * (den - num)
+    / num`` shingles, hence in no more parts. A set keeps one part more than it can
+    differ in, in any order that is the same for all sets; spare is how many
+    it can do without. The number of parts goes by the size of the larger set,
+    so a set is cut for each range of sizes (kind) that its partners can have.
+    Where it fills too few parts, its shingles count one by one as well.
     """
     num, den = threshold
-    classes = max(1, 3 * den // (5 * max(1, den - num)))
     sizes = np.diff(borders)
-    needed = sizes + (-num * sizes) // den + 1
+    needed = sizes * (den - num) // num + 1
+    lowest, highest = (np.searchsorted(SIZE_RANGES, n, "right") for n in (sizes, sizes * den // num))
     row = np.repeat(np.arange(len(sizes)), sizes)
-    kind = (hashes % np.uint64(classes)).astype(np.int64)
-    held = np.bincount(row * classes + kind, minlength=len(sizes) * classes).reshape(-1, classes).cumsum(axis=1)
-    last = np.minimum((held < needed[:, None]).sum(axis=1), classes - 1)
-    used = kind <= last[row]
-    spare = np.where(kind == last[row], (held[np.arange(len(sizes)), last] - needed)[row], 0)
-    return hashes[used], row[used], spare[used]
+    found = []
+
+    def keep(parts: np.ndarray, rows: np.ndarray, kind: np.ndarray, least: np.ndarray) -> np.ndarray:
+        held = np.bincount(rows, minlength=len(sizes))
+        found.append((mix(parts ^ mix(kind.astype(np.uint64), 3)[rows], 4), rows, kind[rows], np.maximum(held - least, 0)[rows]))
+        return held
+
+    for step in range(int((highest - lowest).max(initial=-1)) + 1):
+        reach = lowest + step
+        most = SIZE_RANGES[reach] - 1
+        count = np.maximum(1, 5 * most * (den - num) // (4 * num)).astype(np.uint64)
+        used = (lowest + step <= highest)[row]
+        rows, values = row[used], hashes[used]
+        part = ((values >> np.uint64(HASH_BITS - 32)) * count[rows]) >> np.uint64(32)
+        start = np.flatnonzero(np.diff(rows, prepend=-1).astype(bool) | np.diff(part, prepend=np.uint64(0)).astype(bool))
+        whole = _sums(mix(values, 5), np.append(start, len(values))) ^ mix(part[start], 6)
+        held = keep(whole, rows[start], 2 * reach, needed)
+        few = (held < needed)[rows]
+        if few.any():
+            keep(values[few], rows[few], 2 * reach + 1, sizes + (-num * sizes) // den + 1)
+    if not found:
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
 def _blocks(hashed: DataFrame, sets: DataFrame, words: int, threshold: tuple[int, int]) -> DataFrame:
-    """(set_a, block): sets that may have a partner, by the chain of rare shingles they share."""
+    """(set_a, block): sets that may have a partner, by the chain of rare parts they share."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, hashes, borders in _shingle_sets(batch["text"], words):
                 a, _ = _fingerprints(hashes, borders)
-                shingle, row, spare = _first_classes(hashes, borders, threshold)
+                part, row, kind, spare = _parts(hashes, borders, threshold)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle.view(np.int64)), pa.array(a[row]), pa.array(spare)],
-                    ["shingle", "set_a", "spare"],
+                    [pa.array(part.view(np.int64)), pa.array(a[row]), pa.array(kind.astype(np.int32)), pa.array(spare.astype(np.int32))],
+                    ["part", "set_a", "kind", "spare"],
                 )
 
     one = F.min(F.struct("doc_id", "text_hash")).alias("one")
@@ -140,19 +161,19 @@ def _blocks(hashed: DataFrame, sets: DataFrame, words: int, threshold: tuple[int
     )
     same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash"))
     texts = hashed.join(wanted, same, "left_semi").select("text")
-    shingles = stage(texts.mapInArrow(candidates, "shingle long, set_a long, spare long"), "shingles")
-    repeated = stage(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "repeated-shingles")
-    commonest_first = Window.partitionBy("set_a", "spare").orderBy(F.desc("n"), "shingle")
+    parts = stage(texts.mapInArrow(candidates, "part long, set_a long, kind int, spare int"), "set-parts")
+    repeated = stage(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1"), "repeated-parts")
+    commonest_first = Window.partitionBy("set_a", "kind").orderBy(F.desc("n"), "part")
     rare = stage(
-        shingles.join(repeated, "shingle")
+        parts.join(repeated, "part")
         .distinct()
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place > spare")
-        .select("shingle", "set_a"),
-        "rare-shingles",
+        .select("part", "set_a"),
+        "rare-parts",
     )
-    leaders = rare.groupBy("shingle").agg(F.min("set_a").alias("leader"))
-    edges = rare.join(leaders, "shingle").where("leader != set_a").select("leader", "set_a").distinct()
+    leaders = rare.groupBy("part").agg(F.min("set_a").alias("leader"))
+    edges = rare.join(leaders, "part").where("leader != set_a").select("leader", "set_a").distinct()
     found = connected_components(edges)
     return found.select(F.col("node").alias("set_a"), F.col("component").alias("block")).unionByName(
         found.select(F.col("component").alias("set_a"), F.col("component").alias("block")).distinct()

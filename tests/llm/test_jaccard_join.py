@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from clickweave.llm.jaccard_join import near_duplicate_documents, one_of_each_group, tree_links
+from clickweave.llm.jaccard_join import _blocks, _parts, _sets, near_duplicate_documents, one_of_each_group, tree_links
 
 
 def shingle_set(text, k):
@@ -68,6 +69,40 @@ def test_texts_made_of_common_passages(documents):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == brute_force(rows, 5, 80, 100)
 
 
+def test_shingles_shared_by_chance_join_no_blocks(documents):
+    """Texts made up of few words, so nearly every shingle is in several texts, yet no two texts are alike."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(40)}" for _ in range(200)) for _ in range(300)]
+    near = texts[7].split()
+    near[100] = "changed"
+    docs = documents(list(enumerate([*texts, " ".join(near)]))).withColumn("text_hash", F.xxhash64("text"))
+    blocks = _blocks(docs, _sets(docs, 3), 3, (90, 100)).groupBy("block").count().collect()
+    assert [b["count"] for b in blocks] == [2]
+
+
+@pytest.mark.parametrize("threshold", [(90, 100), (80, 100), (50, 100)])
+def test_linked_sets_keep_a_part_in_common(threshold):
+    num, den = threshold
+    rng = np.random.default_rng(1)
+    for size in [1, 2, 5, 9, 10, 11, 30, 31, 100] * 4:
+        base = rng.integers(0, 1 << 54, size, np.uint64)
+        most = size * (den - num) // num
+        sets = [np.unique(base)]
+        for gone in rng.integers(0, min(most, size - 1) + 1, 6):
+            more = rng.integers(0, 1 << 54, rng.integers(0, most - gone + 1), np.uint64)
+            sets.append(np.unique(np.concatenate([base[gone:], more])))
+        part, row, kind, spare = _parts(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), threshold)
+        kept = [set() for _ in sets]
+        for r, k in set(zip(row.tolist(), kind.tolist(), strict=True)):
+            own = (row == r) & (kind == k)
+            commonest_first = sorted(part[own].tolist(), key=lambda p: (-np.count_nonzero(part == p), p))
+            kept[r].update(commonest_first[spare[own][0] :])
+        for i, a in enumerate(sets):
+            for j in range(i):
+                both = len(np.intersect1d(a, sets[j]))
+                assert both * den < num * (len(a) + len(sets[j]) - both) or kept[i] & kept[j]
+
+
 def test_repeated_rows_null_ids_and_no_rows(documents):
     text = " ".join(f"w{i}" for i in range(50))
     found = near_duplicate_documents(documents([(4, text), (4, text), (None, text), (None, None)]))
