@@ -43,8 +43,9 @@ DEFAULT_MAX_GAP_SECONDS = 299
 DEFAULT_BUCKET_SECONDS = 3600
 SESSION_KEYS = ("category", "user_id")
 # Salt range for rows without a valid time: they never join a session, and the
-# salt keeps them from piling into one join partition.
+# salt keeps them from piling into one join partition. It lies below every real time.
 _UNTIMED_SALT = 4096
+_BEFORE_ALL_TIMES = -(1 << 62)
 
 
 def time_bucket(seconds: Column | str, bucket_seconds: int) -> Column:
@@ -68,7 +69,7 @@ def null_safe_equal(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str
 
 
 def salted_time_key(df: DataFrame, key: Column | str) -> Column:
-    """``key`` where it is not null, else a negative salt from a hash of the row.
+    """``key`` where it is not null, else a salt below all times from a hash of the row.
 
     Used as a join key for rows without a valid time, which never match: the
     salt spreads them over partitions instead of one null-key partition, and
@@ -76,7 +77,7 @@ def salted_time_key(df: DataFrame, key: Column | str) -> Column:
     """
     k = F.col(key) if isinstance(key, str) else key
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return F.coalesce(k, F.lit(-1) - F.pmod(row_hash, F.lit(_UNTIMED_SALT)))
+    return F.coalesce(k, F.lit(_BEFORE_ALL_TIMES) - row_hash.bitwiseAND(F.lit(_UNTIMED_SALT - 1)))
 
 
 def distinct_times(

@@ -13,9 +13,10 @@ Skew-safe plan
 The per-user window of the textbook form puts a user's whole history in one
 task. Instead:
 
-1. Rows are reduced to distinct (user, hour bucket, second, product,
-   category) tuples with a row count (map-side combine). Equal tuples always
-   share a run number, so nothing is lost.
+1. Rows are dealt out by (user, hour bucket), the only time they are shuffled;
+   both the runs and the offsets below come from what that shuffle wrote. They
+   are reduced to distinct (second, product, category) tuples with a row count.
+   Equal tuples always share a run number, so nothing is lost.
 2. A window over (user, bucket) computes change flags and the local running
    count; tuples are then collapsed into per-bucket pieces of visits.
 3. A window over the per-(user, bucket) summary, ordered by bucket, adds the
@@ -38,7 +39,6 @@ from pyspark.sql import functions as F
 
 from clickweave.operators.sessions import (
     DEFAULT_BUCKET_SECONDS,
-    null_safe_equal,
     salted_time_key,
     time_bucket,
 )
@@ -54,28 +54,41 @@ def _order_cols() -> list[Column]:
     ]
 
 
-def visit_tuples(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Distinct (user_id, bucket, sec, product, category) of valid-time rows."""
+def _by_hour(rows: DataFrame, bucket_seconds: int) -> DataFrame:
+    """``rows`` with owner and bucket, those of one user and hour side by side.
+
+    owner wraps the user_id, so that a missing user equals itself in joins.
+    Rows without a valid time get buckets of their own, below all others.
+    """
+    bucket = salted_time_key(rows, time_bucket("event_seconds", bucket_seconds))
+    return rows.withColumns(
+        {"owner": F.struct("user_id"), "bucket": bucket, "sec": F.col("event_seconds")}
+    ).repartition("owner", "bucket")
+
+
+def _wall_clock(seconds: str) -> Column:
+    """The ``timestamp_ntz`` that lies so many seconds after 1970-01-01 00:00:00."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col(seconds))
+
+
+def _visit_tuples(events: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Distinct (owner, bucket, sec, product, category) of valid-time rows, with their number."""
+    used = events.select("user_id", "product", "category", "event_seconds")
     return (
-        events.select(
-            "user_id",
-            "product",
-            "category",
-            F.col("event_seconds").alias("sec"),
-            F.col("event_time").alias("ts"),
-        )
-        .withColumn("bucket", time_bucket("sec", bucket_seconds))
-        .groupBy("user_id", "bucket", "sec", "product", "category")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("ts"))
-        .where(F.col("ts").isNotNull())
+        _by_hour(used, bucket_seconds)
+        .select("owner", "bucket", "sec", "product", "category")
+        .groupBy("owner", "bucket", "sec", "product", "category")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("sec").alias("timed"))
+        .where(F.col("timed").isNotNull())
+        .drop("timed")
     )
 
 
 def _local_runs(tuples: DataFrame, ties: str) -> DataFrame:
-    """Change flags and the running change count within each (user, bucket)."""
+    """Change flags and the running change count within each (owner, bucket)."""
     if ties not in VISIT_TIES:
         raise ValueError(f"ties must be one of {VISIT_TIES}, got {ties!r}")
-    w = Window.partitionBy("user_id", "bucket").orderBy(*_order_cols())
+    w = Window.partitionBy("owner", "bucket").orderBy(*_order_cols())
     prev = F.lag("product").over(w)
     flagged = tuples.withColumn(
         "change",
@@ -86,7 +99,7 @@ def _local_runs(tuples: DataFrame, ties: str) -> DataFrame:
     if ties == "rows":
         running = F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     else:
-        running = F.sum("change").over(Window.partitionBy("user_id", "bucket").orderBy("sec"))
+        running = F.sum("change").over(Window.partitionBy("owner", "bucket").orderBy("sec"))
     return flagged.withColumn("local_changes", running)
 
 
@@ -97,11 +110,9 @@ def _pieces(local: DataFrame) -> DataFrame:
     its first and last tuple in (time, product, category) order, from which
     the bucket's first and last product are read.
     """
-    return local.groupBy("user_id", "bucket", "category", "product", "local_changes").agg(
+    return local.groupBy("owner", "bucket", "category", "product", "local_changes").agg(
         F.min("sec").alias("lo"),
         F.max("sec").alias("hi"),
-        F.min("ts").alias("lo_ts"),
-        F.max("ts").alias("hi_ts"),
         F.sum("rows").alias("rows"),
     )
 
@@ -114,12 +125,12 @@ def _bucket_offsets(pieces: DataFrame) -> DataFrame:
     first, as the row order does. Offsets add, bucket by bucket, the changes
     inside earlier buckets and the change at each bucket edge.
     """
-    summary = pieces.groupBy("user_id", "bucket").agg(
+    summary = pieces.groupBy("owner", "bucket").agg(
         F.min(F.struct("lo", "product", "category")).getField("product").alias("first_product"),
         F.max(F.struct("hi", "product", "category")).getField("product").alias("last_product"),
         F.max("local_changes").alias("bucket_changes"),
     )
-    wb = Window.partitionBy("user_id").orderBy("bucket")
+    wb = Window.partitionBy("owner").orderBy("bucket")
     prev_last = F.lag("last_product").over(wb)
     return (
         summary.withColumn(
@@ -138,25 +149,7 @@ def _bucket_offsets(pieces: DataFrame) -> DataFrame:
             )
             - F.col("bucket_changes"),
         )
-        .select(F.col("user_id").alias("_o_user"), F.col("bucket").alias("_o_bucket"), "offset")
-    )
-
-
-def _with_offsets(df: DataFrame, offsets: DataFrame) -> DataFrame:
-    joined = df.join(
-        offsets, null_safe_equal(df, offsets, [("user_id", "_o_user"), ("bucket", "_o_bucket")]), "inner"
-    )
-    return joined.withColumn(
-        "visit_no", (F.col("offset") + F.col("local_changes")).cast("bigint")
-    ).drop("_o_user", "_o_bucket", "offset")
-
-
-def number_visit_tuples(tuples: DataFrame, ties: str = "rows") -> DataFrame:
-    """Add ``visit_no`` to distinct visit tuples (see the module notes)."""
-    local = _local_runs(tuples, ties)
-    offsets = _bucket_offsets(_pieces(local))
-    return _with_offsets(local, offsets).select(
-        "user_id", "bucket", "sec", "product", "category", "rows", "ts", "visit_no"
+        .select("owner", "bucket", "offset")
     )
 
 
@@ -169,22 +162,48 @@ def visit_pieces(
     and joined to those of other hours later (``visits_from_pieces``). Columns:
     user_id, bucket, category, product, local_changes, lo, hi, lo_ts, hi_ts, rows.
     """
-    return _pieces(_local_runs(visit_tuples(events, bucket_seconds), ties))
+    pieces = _pieces(_local_runs(_visit_tuples(events, bucket_seconds), ties))
+    return pieces.select(
+        "owner.user_id",
+        "bucket",
+        "category",
+        "product",
+        "local_changes",
+        "lo",
+        "hi",
+        _wall_clock("lo").alias("lo_ts"),
+        _wall_clock("hi").alias("hi_ts"),
+        "rows",
+    )
 
 
 def visits_from_pieces(pieces: DataFrame) -> DataFrame:
     """One row per visit from all ``visit_pieces`` of the users in question."""
+    return _joined_pieces(pieces.withColumn("owner", F.struct("user_id")).drop("user_id"))
+
+
+def _joined_pieces(pieces: DataFrame) -> DataFrame:
     return (
-        _with_offsets(pieces, _bucket_offsets(pieces))
-        .groupBy("category", "product", "user_id", "visit_no")
+        pieces.join(_bucket_offsets(pieces), ["owner", "bucket"])
+        .withColumn("visit_no", (F.col("offset") + F.col("local_changes")).cast("bigint"))
+        .groupBy("category", "product", "owner", "visit_no")
         .agg(
-            F.min("lo_ts").alias("visit_start"),
-            F.max("hi_ts").alias("visit_end"),
             F.min("lo").alias("start_sec"),
             F.max("hi").alias("end_sec"),
             F.sum("rows").cast("bigint").alias("event_count"),
         )
-        .withColumn("duration_seconds", (F.col("end_sec") - F.col("start_sec")).cast("bigint"))
+        .select(
+            "category",
+            "product",
+            "owner.user_id",
+            "visit_no",
+            _wall_clock("start_sec").alias("visit_start"),
+            _wall_clock("end_sec").alias("visit_end"),
+            "start_sec",
+            "end_sec",
+            "event_count",
+            (F.col("end_sec") - F.col("start_sec")).cast("bigint").alias("duration_seconds"),
+        )
     )
 
 
@@ -201,7 +220,7 @@ def visit_rows(
     pieces, so the join with the bucket offsets and the final shuffle carry
     one row per piece, not per event.
     """
-    return visits_from_pieces(visit_pieces(events, ties, bucket_seconds))
+    return _joined_pieces(_pieces(_local_runs(_visit_tuples(events, bucket_seconds), ties)))
 
 
 def visit_table(events: DataFrame, ties: str = "rows", bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -223,21 +242,16 @@ def number_visits(
 ) -> DataFrame:
     """Add ``visit_no`` to every normalised event; null-time rows get null."""
     base = events.drop("visit_no")
-    numbered = number_visit_tuples(visit_tuples(base, bucket_seconds), ties).select(
-        *[F.col(c).alias(f"_v_{c}") for c in ("user_id", "sec", "product", "category", "visit_no")]
-    )
-    keyed = base.withColumn("_sec_key", salted_time_key(base, "event_seconds"))
-    cond = (
-        null_safe_equal(
-            keyed,
-            numbered,
-            [("user_id", "_v_user_id"), ("product", "_v_product"), ("category", "_v_category")],
-        )
-        & keyed["_sec_key"].eqNullSafe(numbered["_v_sec"])
-        & keyed["event_seconds"].isNotNull()
-    )
-    return keyed.join(numbered, cond, "left").select(
-        *base.columns, F.col("_v_visit_no").alias("visit_no")
+    offsets = _bucket_offsets(_pieces(_local_runs(_visit_tuples(base, bucket_seconds), ties)))
+    used = {"user_id": "owner.user_id", "product": "product", "category": "category", "event_seconds": "sec"}
+    others = {c: f"_other_{c}" for c in base.columns if c not in used}
+    rows = base.select(*used, *[F.col(f"`{c}`").alias(name) for c, name in others.items()])
+    # Repeated rows follow each other and change no product, so they share a number.
+    numbered = _local_runs(_by_hour(rows, bucket_seconds), ties).join(offsets, ["owner", "bucket"], "left")
+    places = used | {c: f"`{name}`" for c, name in others.items()}
+    return numbered.select(
+        *[F.col(places[c]).alias(c) for c in base.columns],
+        (F.col("offset") + F.col("local_changes")).cast("bigint").alias("visit_no"),
     )
 
 

@@ -118,3 +118,27 @@ def test_random_visit_numbers_match_brute_force(spark, seed, peers):
         for r in got:
             key = (r["user_id"], r["event_seconds"] - 1772366400, r["product"], r["category"])
             assert r["visit_no"] == expected[key], f"bucket {bucket} {key}"
+
+
+def test_rows_are_dealt_out_once(spark):
+    """Runs and their offsets read one shuffle of the rows."""
+    visits = visit_rows(events(spark, [("A", "P", "u", 0), ("A", "Q", "u", 4000), (None, "Q", None, 4000)]))
+    assert visits.count() == 3
+    visits.collect()
+    plan = visits._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in dealt if "ReusedExchange" not in line]) == 1
+    assert len(dealt) == 2
+
+
+def test_rows_without_a_time_stay_apart_from_early_times(spark):
+    rows = [("A", p, "u", sec) for p, sec in [("P", -9000), ("Q", -5000), ("P", -1), ("P", 7)]]
+    late = events(spark, rows)
+    start = late.agg(F.max("event_seconds")).first()[0] - 7
+    timed = late.withColumn("event_seconds", F.col("event_seconds") - start)
+    untimed = timed.withColumns(
+        {"event_time": F.lit(None).cast("timestamp_ntz"), "event_seconds": F.lit(None).cast("bigint"), "product": F.lit("R")}
+    )
+    found = number_visits(timed.unionByName(untimed)).select("event_seconds", "visit_no").collect()
+    assert sorted(tuple(r) for r in found if r[0] is not None) == [(-9000, 0), (-5000, 1), (-1, 2), (7, 2)]
+    assert [r[1] for r in found if r[0] is None] == [None] * 4
