@@ -95,43 +95,46 @@ SELECT category, user_id,
 FROM totals"""
 
 TOP_TEN_PRODUCTS_PER_CATEGORY = f"""WITH {_CLEAN},
+hourly AS (
+  SELECT /*+ REPARTITION(owner, hour) */ named_struct('id', user_id) AS owner,
+         coalesce(bucket, -4611686018427387904 - (xxhash64(user_id, product, category) & 4095)) AS hour,
+         sec, product, category
+  FROM evs),
 tuples AS (
-  SELECT user_id, bucket, sec, product, category, count(*) AS n
-  FROM evs GROUP BY user_id, bucket, sec, product, category
-  HAVING min(event_time) IS NOT NULL),
+  SELECT owner, hour, sec, product, category
+  FROM hourly GROUP BY owner, hour, sec, product, category
+  HAVING min(sec) IS NOT NULL),
 changes AS (
   SELECT *, CASE WHEN prev_product IS NOT NULL AND product IS NOT NULL AND prev_product <> product
                  THEN 1 ELSE 0 END AS change
-  FROM (SELECT *, lag(product) OVER w AS prev_product, row_number() OVER w AS rn,
-               count(*) OVER (PARTITION BY user_id, bucket) AS cnt
-        FROM tuples
-        WINDOW w AS (PARTITION BY user_id, bucket ORDER BY sec, product NULLS FIRST, category NULLS FIRST))),
+  FROM (SELECT *, lag(product) OVER (PARTITION BY owner, hour
+                                     ORDER BY sec, product NULLS FIRST, category NULLS FIRST) AS prev_product
+        FROM tuples)),
 local_runs AS (
-  SELECT *, sum(change) OVER (PARTITION BY user_id, bucket
+  SELECT *, sum(change) OVER (PARTITION BY owner, hour
                               ORDER BY sec, product NULLS FIRST, category NULLS FIRST
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS local_changes
   FROM changes),
-bucket_summary AS (
-  SELECT user_id, bucket,
-         max(CASE WHEN rn = 1 THEN product END) AS first_product,
-         max(CASE WHEN rn = cnt THEN product END) AS last_product,
-         sum(change) AS bucket_changes
-  FROM local_runs GROUP BY user_id, bucket),
+pieces AS (
+  SELECT owner, hour, category, product, local_changes, min(sec) AS lo, max(sec) AS hi
+  FROM local_runs GROUP BY owner, hour, category, product, local_changes),
+hour_summary AS (
+  SELECT owner, hour, min(struct(lo, product, category)).product AS first_product,
+         max(struct(hi, product, category)).product AS last_product, max(local_changes) AS hour_changes
+  FROM pieces GROUP BY owner, hour),
 offsets AS (
-  SELECT user_id AS o_user, bucket AS o_bucket,
-         sum(bucket_changes + edge_change) OVER (PARTITION BY user_id ORDER BY bucket
-                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-           - bucket_changes AS run_offset
+  SELECT owner, hour,
+         sum(hour_changes + edge_change) OVER (PARTITION BY owner ORDER BY hour
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           - hour_changes AS run_offset
   FROM (SELECT *, CASE WHEN prev_last IS NOT NULL AND first_product IS NOT NULL AND prev_last <> first_product
                        THEN 1 ELSE 0 END AS edge_change
-        FROM (SELECT *, lag(last_product) OVER (PARTITION BY user_id ORDER BY bucket) AS prev_last
-              FROM bucket_summary))),
-numbered AS (
-  SELECT r.*, o.run_offset + r.local_changes AS visit_no
-  FROM local_runs r JOIN offsets o ON r.user_id <=> o.o_user AND r.bucket = o.o_bucket),
+        FROM (SELECT *, lag(last_product) OVER (PARTITION BY owner ORDER BY hour) AS prev_last
+              FROM hour_summary))),
 visits AS (
-  SELECT category, product, user_id, visit_no, max(sec) - min(sec) AS duration_seconds
-  FROM numbered GROUP BY category, product, user_id, visit_no),
+  SELECT category, product, owner, run_offset + local_changes AS visit_no, max(hi) - min(lo) AS duration_seconds
+  FROM pieces JOIN offsets USING (owner, hour)
+  GROUP BY category, product, owner, run_offset + local_changes),
 dwell AS (
   SELECT category, product, CAST(sum(duration_seconds) AS BIGINT) AS dwell_seconds
   FROM visits GROUP BY category, product),
