@@ -11,9 +11,8 @@ A plain ``Window.partitionBy(category, user_id)`` sends all events of one key
 to one task; a robot account holding a large share of all rows then becomes
 one huge sort. The plan here never does that:
 
-1. **Distinct times.** Events are reduced to distinct (key, hour bucket,
-   second) rows with a row count. The aggregate combines map-side, so
-   duplicates and bursts within one second shrink before the shuffle.
+1. **Distinct times.** Events are dealt out by (key, hour bucket), the only
+   time they are shuffled, and reduced to distinct seconds with a row count.
 2. **Local sessions.** A window over (key, bucket) ordered by second splits
    each bucket on gaps. A window partition holds at most ``bucket_seconds``
    rows, whatever the key's share of the data.
@@ -24,10 +23,12 @@ one huge sort. The plan here never does that:
 
 Session numbers produced this way equal the count of gaps above the
 threshold between consecutive distinct times, which is what the per-key
-window would give. Events get their session through an equi-join on (key,
-bucket) with a range condition; a bucket holds at most
+window would give. Events get their session number through an equi-join on
+(key, bucket) with a range condition; a bucket holds at most
 ``bucket_seconds / (max_gap_seconds + 1) + 1`` intervals, so each event meets
-a small bounded set of candidates.
+a small bounded set of candidates. Where only a session's bounds are wanted,
+events find them within their bucket, and only intervals near its edges are
+linked and joined.
 """
 
 from __future__ import annotations
@@ -80,28 +81,40 @@ def salted_time_key(df: DataFrame, key: Column | str) -> Column:
     return F.coalesce(k, F.lit(_BEFORE_ALL_TIMES) - row_hash.bitwiseAND(F.lit(_UNTIMED_SALT - 1)))
 
 
+def wall_clock(seconds: str) -> Column:
+    """The ``timestamp_ntz`` that lies so many seconds after 1970-01-01 00:00:00."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col(seconds))
+
+
 def distinct_times(
     events: DataFrame,
     keys: Sequence[str] = SESSION_KEYS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     seconds_col: str = "event_seconds",
-    time_col: str = "event_time",
     extra: dict[str, Column] | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """One row per (keys, bucket, second) with a valid time, and its row count.
 
-    ``extra`` names further aggregates over the events of a second.
-    Rows without a valid time are dropped after the aggregate, on its output:
-    a filter on the parsed time placed before it would be pushed down into
-    the scan, where the time would be parsed a second time.
+    ``extra`` names further aggregates over the events of a second; events that
+    differ in a column of ``apart`` get rows of their own. Events are
+    dealt out by (keys, bucket) first: nearly all seconds are distinct, so
+    counting them where they are read would hold a whole file part in memory
+    and spare no row. Rows without a valid time are dropped after the
+    aggregate, on its output: a filter on the parsed time placed before it
+    would be pushed down into the scan, where the time would be parsed a
+    second time.
     """
     more = [agg.alias(name) for name, agg in (extra or {}).items()]
     return (
-        events.withColumns({"sec": F.col(seconds_col), "ts": F.col(time_col)})
+        events.withColumn("sec", F.col(seconds_col))
         .withColumn("bucket", time_bucket("sec", bucket_seconds))
-        .groupBy(*keys, "bucket", "sec")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("ts"), *more)
-        .where(F.col("ts").isNotNull())
+        .repartition(*keys, "bucket")
+        .groupBy(*keys, "bucket", "sec", *apart)
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("sec").alias("_timed"), *more)
+        .where(F.col("_timed").isNotNull())
+        .withColumn("ts", wall_clock("sec"))
+        .drop("_timed")
     )
 
 
@@ -110,11 +123,15 @@ def local_intervals(
     keys: Sequence[str] = SESSION_KEYS,
     max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS,
     extra: dict[str, Column] | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Split each (keys, bucket) on gaps: one row per local interval.
 
     Columns: keys, bucket, local_no, lo, hi (seconds), lo_ts, hi_ts, rows, and
-    one per ``extra`` aggregate over the interval's seconds.
+    one per ``extra`` aggregate over the interval's seconds. With ``apart``,
+    each value of these columns has its own row, from its first to its last
+    time in the interval; gaps are still those between all times, and linking
+    such rows gives the same sessions.
     """
     more = [agg.alias(name) for name, agg in (extra or {}).items()]
     w = Window.partitionBy(*keys, "bucket").orderBy("sec")
@@ -125,7 +142,7 @@ def local_intervals(
         "local_no",
         F.sum("gap_flag").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    return flagged.groupBy(*keys, "bucket", "local_no").agg(
+    return flagged.groupBy(*keys, "bucket", "local_no", *apart).agg(
         F.min("sec").alias("lo"),
         F.max("sec").alias("hi"),
         F.min("ts").alias("lo_ts"),

@@ -41,6 +41,7 @@ from clickweave.operators.sessions import (
     DEFAULT_BUCKET_SECONDS,
     salted_time_key,
     time_bucket,
+    wall_clock,
 )
 
 VISIT_TIES = ("rows", "peers")
@@ -66,11 +67,6 @@ def _by_hour(rows: DataFrame, bucket_seconds: int) -> DataFrame:
     ).repartition("owner", "bucket")
 
 
-def _wall_clock(seconds: str) -> Column:
-    """The ``timestamp_ntz`` that lies so many seconds after 1970-01-01 00:00:00."""
-    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col(seconds))
-
-
 def _visit_tuples(events: DataFrame, bucket_seconds: int) -> DataFrame:
     """Distinct (owner, bucket, sec, product, category) of valid-time rows, with their number."""
     used = events.select("user_id", "product", "category", "event_seconds")
@@ -171,8 +167,8 @@ def visit_pieces(
         "local_changes",
         "lo",
         "hi",
-        _wall_clock("lo").alias("lo_ts"),
-        _wall_clock("hi").alias("hi_ts"),
+        wall_clock("lo").alias("lo_ts"),
+        wall_clock("hi").alias("hi_ts"),
         "rows",
     )
 
@@ -197,8 +193,8 @@ def _joined_pieces(pieces: DataFrame) -> DataFrame:
             "product",
             "owner.user_id",
             "visit_no",
-            _wall_clock("start_sec").alias("visit_start"),
-            _wall_clock("end_sec").alias("visit_end"),
+            wall_clock("start_sec").alias("visit_start"),
+            wall_clock("end_sec").alias("visit_end"),
             "start_sec",
             "end_sec",
             "event_count",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from datetime import datetime, timedelta
 
 from clickweave.operators.normalize import normalize_events
@@ -38,3 +40,11 @@ def events(spark, rows):
 
 def seconds_of(ts) -> int:
     return int((ts - BASE).total_seconds())
+
+
+def shuffles(df) -> list[str]:
+    """The places of a plan, before it runs, at which rows are dealt out anew."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return [line.strip() for line in text.getvalue().splitlines() if "Exchange" in line]
