@@ -307,16 +307,36 @@ def enrich_with_sessions(
     through, so enrichment can be repeated.
     """
     base = events.drop("session_start", "session_end", "session_id")
-    linked = session_intervals(base, SESSION_KEYS, max_gap_seconds, bucket_seconds)
-    id_parts = [F.col(f"_iv_{c}") for c in id_columns]
-    take = {
-        "session_start": F.col("_iv_session_start"),
-        "session_end": F.col("_iv_session_end"),
-        "session_id": session_id(
-            *id_parts, time_text("_iv_session_start"), time_text("_iv_session_end")
-        ),
-    }
-    return label_with_sessions(base, linked, SESSION_KEYS, bucket_seconds, take)
+    local = local_intervals(distinct_times(base, SESSION_KEYS, bucket_seconds), SESSION_KEYS, max_gap_seconds)
+    # Other intervals are too far from the times of the next buckets, so they are whole sessions.
+    before = F.col("lo") - F.col("bucket") * bucket_seconds + 1
+    after = (F.col("bucket") + 1) * bucket_seconds - F.col("hi")
+    edges = link_intervals(local.where(F.least(before, after) <= max_gap_seconds), SESSION_KEYS, max_gap_seconds)
+    # A struct equals another one with the same nulls, so missing categories and users join as well.
+    key = F.struct(*SESSION_KEYS)
+    edges = edges.select(
+        key.alias("_key"), F.col("bucket").alias("_bucket"), *[F.col(c).alias(f"_{c}") for c in ("lo", "hi", "start_sec", "end_sec")]
+    )
+    others = [F.col(f"`{c}`") for c in base.columns if c not in SESSION_KEYS]
+    rows = base.select(
+        key.alias("_key"), salted_time_key(base, time_bucket("event_seconds", bucket_seconds)).alias("_bucket"), *others
+    ).repartition("_key", "_bucket")
+    in_time = Window.partitionBy("_key", "_bucket").orderBy("event_seconds")
+    gap = F.col("event_seconds") - F.lag("event_seconds").over(in_time) > max_gap_seconds
+    rows = rows.withColumn("_gap", F.when(gap, 1).otherwise(0)).withColumn("_local_no", F.sum("_gap").over(in_time))
+    interval = Window.partitionBy("_key", "_bucket", "_local_no")
+    rows = rows.withColumns({"_first": F.min("event_seconds").over(interval), "_last": F.max("event_seconds").over(interval)})
+    # Not an equality on the first time: rows would have to be dealt out by it, too.
+    same = (rows["_key"] == edges["_key"]) & (rows["_bucket"] == edges["_bucket"]) & rows["_first"].between(edges["_lo"], edges["_hi"])
+    found = rows.join(edges, same, "left").select(
+        *[rows["_key"][c].alias(c) if c in SESSION_KEYS else rows[f"`{c}`"] for c in base.columns],
+        F.coalesce("_start_sec", "_first").alias("_start"),
+        F.coalesce("_end_sec", "_last").alias("_end"),
+    )
+    found = found.withColumns({"session_start": wall_clock("_start"), "session_end": wall_clock("_end")})
+    return found.withColumn(
+        "session_id", session_id(*id_columns, time_text("session_start"), time_text("session_end"))
+    ).drop("_start", "_end")
 
 
 def number_sessions(

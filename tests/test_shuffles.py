@@ -2,7 +2,7 @@
 
 import random
 
-from clickweave.operators.sessions import distinct_times, local_intervals
+from clickweave.operators.sessions import distinct_times, enrich_with_sessions, local_intervals, session_rows
 
 from event_rows import events, shuffles
 
@@ -17,3 +17,17 @@ def some_events(spark, n=400):
 
 def test_events_are_dealt_out_once_to_find_their_intervals(spark):
     assert len(shuffles(local_intervals(distinct_times(some_events(spark))))) == 1
+
+
+def test_enrichment_links_only_intervals_near_full_hours(spark):
+    df = some_events(spark)
+    found = enrich_with_sessions(df)
+    # Events in full, their times, and twice the intervals near full hours.
+    assert len(shuffles(found)) == 4
+    bounds = [(r.category, r.user_id, r.session_start, r.session_end) for r in session_rows(df).collect()]
+    rows = found.collect()
+    assert len(rows) == df.count()
+    for r in rows:
+        mine = [b[2:] for b in bounds if b[:2] == (r.category, r.user_id) and r.event_time and b[2] <= r.event_time <= b[3]]
+        assert mine == ([(r.session_start, r.session_end)] if r.event_time else [])
+        assert r.event_time or r.session_start is None
