@@ -538,34 +538,20 @@ FROM ss GROUP BY category, session_start, session_end HAVING count(*) >= 2"""
 
 def products_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: distinct non-null products touched per session, summarised."""
-    ev = clean_shop_events(spark, data_dir)
-    linked = session_intervals(ev)
-    touched = (
-        ev.where(F.col("product").isNotNull())
-        .groupBy("category", "user_id", "product", "event_seconds")
-        .agg(F.min("event_seconds").alias("_timed"))
-        .where(F.col("_timed").isNotNull())
-        .drop("_timed")
-    )
-    labelled = label_with_sessions(
-        touched, linked, SESSION_KEYS, DEFAULT_BUCKET_SECONDS, {"session_no": F.col("_iv_session_no")}
-    )
-    per_session_products = (
-        labelled.groupBy("category", "user_id", "session_no", "product").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("category", "user_id", "session_no")
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
-    sessions = session_rows(ev).select(*SESSION_KEYS, "session_no")
-    both = sessions.join(
-        per_session_products.select(
-            F.col("category").alias("_c"), F.col("user_id").alias("_u"), F.col("session_no").alias("_s"), "k"
-        ),
-        sessions["category"].eqNullSafe(F.col("_c"))
-        & sessions["user_id"].eqNullSafe(F.col("_u"))
-        & (sessions["session_no"] == F.col("_s")),
-        "left",
-    ).withColumn("k", F.coalesce(F.col("k"), F.lit(0)))
-    return both.groupBy("category").agg(
+    return product_counts(clean_shop_events(spark, data_dir))
+
+
+def product_counts(ev: DataFrame) -> DataFrame:
+    """Sessions of normalised events by the distinct products in them, per category.
+
+    Products go along with the intervals that are linked to sessions, so
+    events need not be labelled; a session without products counts as 0.
+    """
+    times = distinct_times(ev, apart=["product"])
+    pieces = link_intervals(local_intervals(times, apart=["product"]))
+    touched = pieces.groupBy(*SESSION_KEYS, "session_no", "product").agg(F.count(F.lit(1)).alias("_n"))
+    per_session = touched.groupBy(*SESSION_KEYS, "session_no").agg(F.count("product").alias("k"))
+    return per_session.groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("session_count"),
         F.avg("k").cast("double").alias("mean_products"),
         F.max("k").cast("bigint").alias("max_products"),

@@ -3,6 +3,7 @@
 import random
 
 from clickweave.operators.sessions import distinct_times, enrich_with_sessions, local_intervals, session_rows
+from clickweave.plans.session_reports import product_counts
 
 from event_rows import events, shuffles
 
@@ -31,3 +32,16 @@ def test_enrichment_links_only_intervals_near_full_hours(spark):
         mine = [b[2:] for b in bounds if b[:2] == (r.category, r.user_id) and r.event_time and b[2] <= r.event_time <= b[3]]
         assert mine == ([(r.session_start, r.session_end)] if r.event_time else [])
         assert r.event_time or r.session_start is None
+
+
+def test_products_are_counted_without_labelling_events(spark):
+    df = some_events(spark)
+    counts = product_counts(df)
+    assert len(shuffles(counts)) == 3
+    products = {}
+    for r in enrich_with_sessions(df).where("event_time is not null").collect():
+        products.setdefault((r.category, r.user_id, r.session_start), set()).update({r.product} - {None})
+    for r in counts.collect():
+        sizes = [len(p) for key, p in products.items() if key[0] == r.category]
+        assert (r.session_count, r.max_products, r.multi_product_sessions) == (len(sizes), max(sizes), sum(s > 1 for s in sizes))
+        assert abs(r.mean_products - sum(sizes) / len(sizes)) < 1e-9
