@@ -40,12 +40,13 @@ SELECT category, product, user_id, ts AS event_time, event_type, sec AS event_se
 def deduplicate(raw: DataFrame) -> DataFrame:
     """One row per distinct tuple of the five trimmed values, with ``copies``.
 
-    Nulls equal nulls (grouping semantics); event_time stays text. The
-    aggregate combines map-side, so a heavily repeated row costs one entry
-    per partition before the shuffle.
+    Nulls equal nulls (grouping semantics); event_time stays text. Rows are
+    dealt out before they are counted: nearly all are distinct, so counting
+    them where they are read would hold a whole file part in memory. Copies of
+    one row are counted one after another and take no memory.
     """
     cleaned = raw.select(*[clean_text(c).alias(c) for c in EVENT_COLUMNS])
-    return cleaned.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return cleaned.repartition(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
 
 
 def write_deduplicated(raw: DataFrame, path: str) -> None:

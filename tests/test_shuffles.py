@@ -3,9 +3,10 @@
 import random
 
 from clickweave.operators.sessions import distinct_times, enrich_with_sessions, local_intervals, session_rows
+from clickweave.plans.event_reports import deduplicate
 from clickweave.plans.session_reports import product_counts
 
-from event_rows import events, shuffles
+from event_rows import events, raw_events, shuffles
 
 
 def some_events(spark, n=400):
@@ -45,3 +46,11 @@ def test_products_are_counted_without_labelling_events(spark):
         sizes = [len(p) for key, p in products.items() if key[0] == r.category]
         assert (r.session_count, r.max_products, r.multi_product_sessions) == (len(sizes), max(sizes), sum(s > 1 for s in sizes))
         assert abs(r.mean_products - sum(sizes) / len(sizes)) < 1e-9
+
+
+def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
+    df = deduplicate(raw_events(spark, [("A", "p", None, "x", "view"), ("A ", "p", " ", "x", "view"), ("B", "p", None, "x", "view")]))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
+    assert sorted((r.category, r.copies) for r in df.collect()) == [("A", 2), ("B", 1)]
