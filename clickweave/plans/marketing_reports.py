@@ -70,12 +70,18 @@ def recommend(views: DataFrame, top: int = 10) -> DataFrame:
     the ten products whose audience is most like its own; a candidate's score
     is the sum of these similarities, and based_on their number. What a user
     has seen is sorted out in the same grouping that adds up the scores.
+    Users are dealt out with what they have seen; their candidates, ten times
+    as many, stay where they are unless the products' lists are too large to
+    be sent to every task.
     """
     seen = stage(views.select("user_id", "product").dropna().distinct(), "seen-products")
-    near = most_alike(seen).select("product", "other_product", "similarity")
-    candidates = seen.join(near, "product").select("user_id", F.col("other_product").alias("product"), "similarity")
+    similar = F.struct(F.col("other_product").alias("product"), "similarity")
+    near = stage(most_alike(seen).groupBy("product").agg(F.collect_list(similar).alias("near")), "similar-products")
+    itself = F.array(F.struct("product", F.lit(None).cast("double").alias("similarity")))
     scored = (
-        candidates.unionByName(seen.withColumn("similarity", F.lit(None).cast("double")))
+        seen.repartition("user_id")
+        .join(near, "product", "left")
+        .select("user_id", F.inline(F.when(F.col("near").isNull(), itself).otherwise(F.concat("near", itself))))
         .groupBy("user_id", "product")
         .agg(
             F.sum("similarity").alias("score"),

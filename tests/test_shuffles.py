@@ -4,6 +4,7 @@ import random
 
 from clickweave.operators.sessions import distinct_times, enrich_with_sessions, local_intervals, session_rows
 from clickweave.plans.event_reports import deduplicate
+from clickweave.plans.marketing_reports import recommend
 from clickweave.plans.session_reports import product_counts
 
 from event_rows import events, raw_events, shuffles
@@ -54,3 +55,8 @@ def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan[plan.index("Exchange") :]
     assert sorted((r.category, r.copies) for r in df.collect()) == [("A", 2), ("B", 1)]
+
+
+def test_candidates_stay_with_their_users(spark):
+    views = spark.createDataFrame([(f"u{i % 7}", f"p{i % 11}") for i in range(60)], "user_id string, product string")
+    assert [s.split("(")[1].split("#")[0] for s in shuffles(recommend(views)) if "hashpartitioning" in s] == ["user_id"]
