@@ -14,11 +14,11 @@ The per-user window of the textbook form puts a user's whole history in one
 task. Instead:
 
 1. Rows are dealt out by (user, hour bucket), the only time they are shuffled;
-   both the runs and the offsets below come from what that shuffle wrote. They
-   are reduced to distinct (second, product, category) tuples with a row count.
-   Equal tuples always share a run number, so nothing is lost.
+   both the runs and the offsets below come from what that shuffle wrote.
 2. A window over (user, bucket) computes change flags and the local running
-   count; tuples are then collapsed into per-bucket pieces of visits.
+   count; rows are then collapsed into per-bucket pieces of visits. Repeated
+   rows follow each other and change no product, so they share a run number
+   and need not be gathered first, which would hold nearly every row in memory.
 3. A window over the per-(user, bucket) summary, ordered by bucket, adds the
    change at each bucket boundary (last product of the previous non-empty
    bucket against the first product of this one) and turns change totals
@@ -67,26 +67,19 @@ def _by_hour(rows: DataFrame, bucket_seconds: int) -> DataFrame:
     ).repartition("owner", "bucket")
 
 
-def _visit_tuples(events: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Distinct (owner, bucket, sec, product, category) of valid-time rows, with their number."""
+def _visit_events(events: DataFrame, bucket_seconds: int) -> DataFrame:
+    """(owner, bucket, sec, product, category) of every event, dealt out by hour."""
     used = events.select("user_id", "product", "category", "event_seconds")
-    return (
-        _by_hour(used, bucket_seconds)
-        .select("owner", "bucket", "sec", "product", "category")
-        .groupBy("owner", "bucket", "sec", "product", "category")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("sec").alias("timed"))
-        .where(F.col("timed").isNotNull())
-        .drop("timed")
-    )
+    return _by_hour(used, bucket_seconds).select("owner", "bucket", "sec", "product", "category")
 
 
-def _local_runs(tuples: DataFrame, ties: str) -> DataFrame:
+def _local_runs(rows: DataFrame, ties: str) -> DataFrame:
     """Change flags and the running change count within each (owner, bucket)."""
     if ties not in VISIT_TIES:
         raise ValueError(f"ties must be one of {VISIT_TIES}, got {ties!r}")
     w = Window.partitionBy("owner", "bucket").orderBy(*_order_cols())
     prev = F.lag("product").over(w)
-    flagged = tuples.withColumn(
+    flagged = rows.withColumn(
         "change",
         F.when(
             prev.isNotNull() & F.col("product").isNotNull() & (prev != F.col("product")), 1
@@ -103,20 +96,23 @@ def _pieces(local: DataFrame) -> DataFrame:
     """Per (user, bucket, category, product, local run): bounds and rows.
 
     A piece is the part of one visit that falls in one bucket. It also keeps
-    its first and last tuple in (time, product, category) order, from which
-    the bucket's first and last product are read.
+    its first and last row in (time, product, category) order, from which
+    the bucket's first and last product are read. Rows without a valid time
+    are dropped here: a filter on the parsed time placed before would be
+    pushed down into the scan, where the time would be parsed a second time.
     """
-    return local.groupBy("owner", "bucket", "category", "product", "local_changes").agg(
+    pieces = local.groupBy("owner", "bucket", "category", "product", "local_changes").agg(
         F.min("sec").alias("lo"),
         F.max("sec").alias("hi"),
-        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
     )
+    return pieces.where(F.col("lo").isNotNull())
 
 
 def _bucket_offsets(pieces: DataFrame) -> DataFrame:
     """Run-number offset of every (user, bucket).
 
-    The bucket's first and last tuples are the least and greatest
+    The bucket's first and last rows are the least and greatest
     (time, product, category) over its pieces; struct ordering puts nulls
     first, as the row order does. Offsets add, bucket by bucket, the changes
     inside earlier buckets and the change at each bucket edge.
@@ -158,7 +154,7 @@ def visit_pieces(
     and joined to those of other hours later (``visits_from_pieces``). Columns:
     user_id, bucket, category, product, local_changes, lo, hi, lo_ts, hi_ts, rows.
     """
-    pieces = _pieces(_local_runs(_visit_tuples(events, bucket_seconds), ties))
+    pieces = _pieces(_local_runs(_visit_events(events, bucket_seconds), ties))
     return pieces.select(
         "owner.user_id",
         "bucket",
@@ -216,7 +212,7 @@ def visit_rows(
     pieces, so the join with the bucket offsets and the final shuffle carry
     one row per piece, not per event.
     """
-    return _joined_pieces(_pieces(_local_runs(_visit_tuples(events, bucket_seconds), ties)))
+    return _joined_pieces(_pieces(_local_runs(_visit_events(events, bucket_seconds), ties)))
 
 
 def visit_table(events: DataFrame, ties: str = "rows", bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -238,11 +234,10 @@ def number_visits(
 ) -> DataFrame:
     """Add ``visit_no`` to every normalised event; null-time rows get null."""
     base = events.drop("visit_no")
-    offsets = _bucket_offsets(_pieces(_local_runs(_visit_tuples(base, bucket_seconds), ties)))
+    offsets = _bucket_offsets(_pieces(_local_runs(_visit_events(base, bucket_seconds), ties)))
     used = {"user_id": "owner.user_id", "product": "product", "category": "category", "event_seconds": "sec"}
     others = {c: f"_other_{c}" for c in base.columns if c not in used}
     rows = base.select(*used, *[F.col(f"`{c}`").alias(name) for c, name in others.items()])
-    # Repeated rows follow each other and change no product, so they share a number.
     numbered = _local_runs(_by_hour(rows, bucket_seconds), ties).join(offsets, ["owner", "bucket"], "left")
     places = used | {c: f"`{name}`" for c, name in others.items()}
     return numbered.select(

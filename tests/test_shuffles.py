@@ -3,6 +3,7 @@
 import random
 
 from clickweave.operators.sessions import distinct_times, enrich_with_sessions, local_intervals, session_rows
+from clickweave.operators.visits import visit_pieces
 from clickweave.plans.event_reports import deduplicate
 from clickweave.plans.marketing_reports import recommend
 from clickweave.plans.session_reports import product_counts
@@ -60,3 +61,13 @@ def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
 def test_candidates_stay_with_their_users(spark):
     views = spark.createDataFrame([(f"u{i % 7}", f"p{i % 11}") for i in range(60)], "user_id string, product string")
     assert [s.split("(")[1].split("#")[0] for s in shuffles(recommend(views)) if "hashpartitioning" in s] == ["user_id"]
+
+
+def test_runs_are_found_without_gathering_events_first(spark):
+    df = some_events(spark)
+    pieces = visit_pieces(df.unionByName(df))
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Window") :]
+    once = {r[:-1]: r.rows for r in visit_pieces(df).collect()}
+    assert {r[:-1]: r.rows for r in pieces.collect()} == {piece: 2 * n for piece, n in once.items()}
+    assert sum(once.values()) == df.where("event_time is not null").count()
