@@ -94,6 +94,21 @@ def test_common_passages_do_not_hide_longer_ones(documents):
     assert found == {i: i - i % 2 for i in range(120)}
 
 
+def test_all_texts_around_a_common_passage_are_compared(documents):
+    # Random words made up for the test.
+    rng = random.Random(5)
+
+    def prose(n):
+        return [f"w{rng.randrange(50000)}" for _ in range(n)]
+
+    common, rows = prose(44), []
+    for i in range(0, 120, 2):
+        passage = prose(3) + common + prose(3)
+        rows += [(i + at, " ".join(prose(60) + passage + prose(60))) for at in (0, 1)]
+    found = {r.doc_id: (r.component_id, r.passages) for r in shared_passages(documents(rows), functions=1).collect()}
+    assert found == {i: (i - i % 2, "60:110") for i in range(120)}
+
+
 def test_stretches_reach_the_threshold_as_a_whole():
     one = np.arange(81, dtype=np.uint32)
     other = np.where((one >= 36) & (one < 41), one + 1000, one)
