@@ -161,11 +161,11 @@ def _blocks(hashed: DataFrame, sets: DataFrame, words: int, threshold: tuple[int
     )
     same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash"))
     texts = hashed.join(wanted, same, "left_semi").select("text")
-    parts = stage(texts.mapInArrow(candidates, "part long, set_a long, kind int, spare int"), "set-parts")
-    repeated = stage(parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1"), "repeated-parts")
+    parts = texts.mapInArrow(candidates, "part long, set_a long, kind int, spare int")
+    repeated = stage(parts.withColumn("n", F.count("*").over(Window.partitionBy("part"))).where("n > 1"), "repeated-parts")
     commonest_first = Window.partitionBy("set_a", "kind").orderBy(F.desc("n"), "part")
     rare = stage(
-        parts.join(repeated, "part")
+        repeated
         .distinct()
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place > spare")

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickweave.llm import jaccard_join
 from clickweave.llm.jaccard_join import _blocks, _parts, _sets, near_duplicate_documents, one_of_each_group, tree_links
+from clickweave.runtime import stage
 
 
 def shingle_set(text, k):
@@ -132,3 +134,19 @@ def test_tree_walk_finds_every_link():
     x, y = tree_links(sets, (90, 100))
     assert len(x) == len(sets) - len(set(group))
     assert all(group[i] == group[j] for i, j in zip(x, y, strict=True))
+
+
+def test_parts_of_one_set_alone_are_not_stored(documents, monkeypatch):
+    # Words made up for the test; no two texts have any in common.
+    stored = {}
+
+    def counted(df, name):
+        found = stage(df, name)
+        stored[name] = stored.get(name, 0) + found.count()
+        return found
+
+    monkeypatch.setattr(jaccard_join, "stage", counted)
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(60))) for i in range(20)]
+    found = jaccard_join.near_duplicate_documents(documents(rows))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i for i in range(20)}
+    assert {name: n for name, n in stored.items() if n} == {"shingle-sets": 20}
